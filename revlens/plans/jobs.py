@@ -8,10 +8,45 @@ and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import tempfile
 
-from revlens.operators import breakdowns, channels, funnels, kpis, retention, summary, trends
-from revlens.sources.tables import read_activity
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revlens.operators import (
+    alerts,
+    anomalies,
+    breakdowns,
+    channels,
+    experiments,
+    funnels,
+    kpis,
+    reports,
+    retention,
+    segments,
+    summary,
+    trends,
+)
+from revlens.session import checkpoint_dir
+from revlens.sources import payloads, snapshots, uploads
+from revlens.sources.tables import read_activity, read_table
+
+# Spec used by the registered ad-hoc query: revenue summed per channel.
+DEFAULT_SPEC = {"groupby": "channel", "y": "revenue", "aggregation": "sum"}
+
+
+def work_dir(spark: SparkSession) -> str:
+    """A folder for jobs that write: under ``spark.checkpoint.dir`` on a
+    cluster; a fresh local folder only when running in local mode without
+    that setting."""
+    local = spark.sparkContext.master.startswith("local")
+    fallback = tempfile.mkdtemp(prefix="revlens-work-") if local else None
+    return checkpoint_dir(spark, fallback=fallback)
+
+
+def _latest_arrival(spark: SparkSession, base: str):
+    """Latest arrival time in the activity table, the as-of time of reports."""
+    return read_activity(spark, base).agg(F.max("received_at")).first()[0]
 
 # --- headline KPIs ---------------------------------------------------------
 
@@ -181,3 +216,162 @@ def events_with_first_seen(spark: SparkSession, base: str) -> DataFrame:
 def user_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """First and last seen, cohort and rows per user."""
     return retention.user_cohorts(read_activity(spark, base))
+
+
+# --- ingestion ---------------------------------------------------------------
+
+
+def normalize_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Header fields of every uploaded file before and after aliasing."""
+    return uploads.normalize_columns(read_table(spark, base, "upload_files"))
+
+
+def coerce_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed date of every data line of uploaded files with a date field."""
+    return uploads.coerce_dates(read_table(spark, base, "upload_files"))
+
+
+def ingest_upload_files(spark: SparkSession, base: str) -> DataFrame:
+    """Activity rows of every accepted uploaded file."""
+    return uploads.ingest_upload_files(read_table(spark, base, "upload_files"))
+
+
+def upload_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Uploaded files rejected for an unparsable date."""
+    return uploads.upload_rejects(read_table(spark, base, "upload_files"))
+
+
+def upload_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Headline KPIs of each accepted uploaded file."""
+    return uploads.upload_kpis(read_table(spark, base, "upload_files"))
+
+
+def ingest_json_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Activity rows of every accepted JSON payload."""
+    return payloads.ingest_json_payloads(read_table(spark, base, "payloads"))
+
+
+def payload_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected JSON payloads with their reason."""
+    return payloads.payload_rejects(read_table(spark, base, "payloads"))
+
+
+def ingest_audit(spark: SparkSession, base: str) -> DataFrame:
+    """One ingest-log row per accepted file or payload."""
+    files = uploads.upload_audit(read_table(spark, base, "upload_files"))
+    posted = payloads.payload_audit(read_table(spark, base, "payloads"))
+    return files.unionByName(posted)
+
+
+def append_events(spark: SparkSession, base: str) -> DataFrame:
+    """Stored activity rows followed by the rows of accepted payloads."""
+    activity = read_activity(spark, base)
+    posted = payloads.payload_rows(read_table(spark, base, "payloads")).drop("payload_id", "row_index")
+    return activity.unionByName(posted, allowMissingColumns=True).select(
+        "event_id", "dataset_id", "date", "user_id", "revenue", "channel", "event_type", "marketing_cost",
+        "subscription", "session_duration", "page_views", "device", "country", "received_at", "extra")
+
+
+# --- snapshots ---------------------------------------------------------------
+
+
+def snapshot_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Activity rows decoded from every shared snapshot."""
+    return snapshots.decode_snapshots(read_table(spark, base, "snapshots"))
+
+
+def snapshot_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Headline metrics of every shared snapshot from its frozen rows."""
+    return snapshots.snapshot_metrics(read_table(spark, base, "snapshots"))
+
+
+def write_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Freeze every dataset's current rows under new snapshot ids, as of the
+    latest arrival; returns the manifest rows written."""
+    out = f"{work_dir(spark)}/snapshots"
+    return snapshots.write_snapshots(read_activity(spark, base), read_table(spark, base, "datasets"), out,
+                                     _latest_arrival(spark, base))
+
+
+# --- experiments, alerts and reports -------------------------------------
+
+
+def ab_test(spark: SparkSession, base: str) -> DataFrame:
+    """Two-proportion z-test of every experiment arm against control."""
+    return experiments.ab_test(read_table(spark, base, "exposures"))
+
+
+def evaluate_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Active alert rules that fire against each dataset's KPIs."""
+    summary_df = summary.metrics_summary(read_activity(spark, base))
+    return alerts.evaluate_alerts(summary_df, read_table(spark, base, "alert_rules"))
+
+
+def alert_outbox(spark: SparkSession, base: str) -> DataFrame:
+    """Webhook messages of the fired rules, as of the latest arrival."""
+    fired = evaluate_alerts(spark, base)
+    return alerts.alert_outbox(fired, _latest_arrival(spark, base))
+
+
+def list_alert_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Every account's alert rules, newest first per account."""
+    return alerts.list_alert_rules(read_table(spark, base, "alert_rules"))
+
+
+def metrics_digest(spark: SparkSession, base: str) -> DataFrame:
+    """Plain-text KPI summary per dataset."""
+    return reports.metrics_digest(read_activity(spark, base))
+
+
+def report_document(spark: SparkSession, base: str) -> DataFrame:
+    """Nested metric bundle per dataset as JSON, as of the latest arrival."""
+    return reports.report_document(read_activity(spark, base), _latest_arrival(spark, base))
+
+
+def spec_query(spark: SparkSession, base: str) -> DataFrame:
+    """The ad-hoc spec ``DEFAULT_SPEC`` run per dataset."""
+    return reports.spec_query(read_activity(spark, base), DEFAULT_SPEC)
+
+
+# --- segments and anomalies ----------------------------------------------
+
+
+def rfm_features(spark: SparkSession, base: str) -> DataFrame:
+    """Recency, frequency and monetary value per user."""
+    return segments.rfm_features(read_activity(spark, base))
+
+
+def rfm_zscores(spark: SparkSession, base: str) -> DataFrame:
+    """Standardised RFM features per user."""
+    return segments.rfm_zscores(read_activity(spark, base))
+
+
+def rfm_segments(spark: SparkSession, base: str) -> DataFrame:
+    """K-means RFM segments per dataset, named by mean monetary value."""
+    work_dir(spark)
+    return segments.rfm_segments(read_activity(spark, base))
+
+
+def segment_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Users and share per named segment."""
+    return segments.segment_sizes(rfm_segments(spark, base))
+
+
+def rfm_top_users(spark: SparkSession, base: str) -> DataFrame:
+    """First 20 users per dataset by id, with RFM values and segment."""
+    return segments.rfm_top_users(rfm_segments(spark, base))
+
+
+def anomaly_features(spark: SparkSession, base: str) -> DataFrame:
+    """Daily revenue with the anomaly-detection features."""
+    return anomalies.anomaly_features(read_activity(spark, base))
+
+
+def revenue_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Days flagged by the isolation forest."""
+    return anomalies.revenue_anomalies(read_activity(spark, base))
+
+
+def anomaly_overlay(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly revenue with anomalous days placed against their month."""
+    return anomalies.anomaly_overlay(read_activity(spark, base))
