@@ -9,6 +9,7 @@ and return what they wrote.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,11 @@ from revlens.operators import (
     summary,
     trends,
 )
+from revlens.plans import materialize
 from revlens.session import checkpoint_dir
 from revlens.sources import payloads, snapshots, uploads
 from revlens.sources.tables import read_activity, read_table
+from revlens.streaming import live
 
 # Spec used by the registered ad-hoc query: revenue summed per channel.
 DEFAULT_SPEC = {"groupby": "channel", "y": "revenue", "aggregation": "sum"}
@@ -375,3 +378,82 @@ def revenue_anomalies(spark: SparkSession, base: str) -> DataFrame:
 def anomaly_overlay(spark: SparkSession, base: str) -> DataFrame:
     """Monthly revenue with anomalous days placed against their month."""
     return anomalies.anomaly_overlay(read_activity(spark, base))
+
+
+# --- result stores and streams -----------------------------------------------
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize_results(spark: SparkSession, base: str) -> DataFrame:
+    """Write every dashboard result table for every dataset; returns the
+    rows written per table and dataset."""
+    return materialize.materialize_results(read_activity(spark, base), _run_folder(spark, "results"))
+
+
+def export_report(spark: SparkSession, base: str) -> DataFrame:
+    """Write each dataset's export tables as Parquet; returns the summary."""
+    return materialize.export_report(read_activity(spark, base), _run_folder(spark, "export"), "parquet")
+
+
+def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Table ``name`` under ``base`` read as a file stream: files landing in
+    the folder are picked up as they arrive."""
+    schema = read_table(spark, base, name).schema
+    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+            .parquet(base.rstrip("/")))
+
+
+def _activity_stream(spark: SparkSession, base: str) -> DataFrame:
+    return table_stream(spark, base, "activity")
+
+
+def live_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the activity table through the live KPI job until caught up;
+    returns the KPIs after the last batch."""
+    run = _run_folder(spark, "live_kpis")
+    live.live_kpis(_activity_stream(spark, base), f"{run}/store", f"{run}/checkpoint").awaitTermination()
+    return live.read_latest(spark, f"{run}/store/kpis")
+
+
+def live_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the activity table through the live alert job; returns the
+    rules firing after the last evaluation of each dataset."""
+    run = _run_folder(spark, "live_alerts")
+    as_of = _latest_arrival(spark, base)
+    query = live.live_alerts(_activity_stream(spark, base), read_table(spark, base, "alert_rules"),
+                             f"{run}/store", f"{run}/checkpoint", as_of=as_of)
+    query.awaitTermination()
+    return live.current_alerts(spark, f"{run}/store")
+
+
+def live_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the activity table through the refresh job; returns the
+    metrics summary table it keeps current."""
+    run = _run_folder(spark, "live_refresh")
+    live.live_refresh(_activity_stream(spark, base), f"{run}/store", f"{run}/checkpoint", feed=False,
+                      as_of=_latest_arrival(spark, base)).awaitTermination()
+    return spark.read.parquet(f"{run}/store/results/metrics_summary")
+
+
+def metrics_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the activity table through the refresh job with the feed on;
+    returns the metrics-update records emitted."""
+    run = _run_folder(spark, "metrics_feed")
+    live.live_refresh(_activity_stream(spark, base), f"{run}/store", f"{run}/checkpoint", feed=True,
+                      as_of=_latest_arrival(spark, base)).awaitTermination()
+    return spark.read.parquet(f"{run}/store/feed")
+
+
+def stream_payload_intake(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the payload table through the intake job; returns the
+    accepted rows appended."""
+    run = _run_folder(spark, "payload_intake")
+    stream = table_stream(spark, base, "payloads")
+    live.stream_payload_intake(stream, f"{run}/store", f"{run}/checkpoint").awaitTermination()
+    rows = spark.read.parquet(f"{run}/store/rows")
+    return rows.select("payload_id", "row_index", "dataset_id", "date", "user_id", "revenue", "channel",
+                       "event_type", "marketing_cost", "subscription", "session_duration", "page_views",
+                       "device", "country", "extra")
