@@ -82,20 +82,25 @@ def _grow(x: np.ndarray, idx: np.ndarray, depth: int, limit: int, rng: np.random
 
 
 def _path_lengths(x: np.ndarray, nodes: list) -> np.ndarray:
-    depth = np.zeros(len(x))
+    """Depth at which each row is isolated, plus c(size) of its leaf; all
+    rows descend one level at a time."""
+    feature = np.array([n[0] for n in nodes])
+    split = np.array([n[1] for n in nodes])
+    size = np.array([n[2] for n in nodes])
+    left = np.array([n[3] for n in nodes])
+    right = np.array([n[4] for n in nodes])
     node = np.zeros(len(x), dtype=int)
-    active = np.ones(len(x), dtype=bool)
-    level = 0
-    while active.any():
-        for i in np.flatnonzero(active):
-            feature, split, size, left, right = nodes[node[i]]
-            if feature < 0:
-                depth[i] = level + average_path_length([size])[0]
-                active[i] = False
-            else:
-                node[i] = left if x[i, feature] < split else right
-        level += 1
-    return depth
+    depth = np.zeros(len(x))
+    rows = np.arange(len(x))
+    while True:
+        inner = feature[node] >= 0
+        if not inner.any():
+            break
+        f = np.where(inner, feature[node], 0)
+        go_left = x[rows, f] < split[node]
+        node = np.where(inner, np.where(go_left, left[node], right[node]), node)
+        depth += inner
+    return depth + average_path_length(size[node])
 
 
 def isolation_scores(x: np.ndarray, trees: int = TREES, max_samples: int = MAX_SAMPLES,

@@ -90,7 +90,7 @@ class _Centres:
 
 
 def kmeans(points: DataFrame, by: Iterable[str], k: int = 4, starts: int = 10, seed: int = 42,
-           max_iter: int = 40, tol: float = 1e-7) -> DataFrame:
+           max_iter: int = 40, tol: float = 1e-4) -> DataFrame:
     """Lloyd's k-means per ``by`` group on the ``point`` array column.
 
     Returns ``points`` plus ``segment`` (0..k'-1) where k' = min(k, distinct

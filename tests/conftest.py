@@ -8,7 +8,7 @@ from revlens.session import build_session, checkpoint_dir
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="revlens-tests",
-                            conf={"spark.sql.shuffle.partitions": "8"})
+                            conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     checkpoint_dir(session, fallback=tempfile.mkdtemp(prefix="revlens-ckpt-"))
     yield session
