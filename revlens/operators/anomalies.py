@@ -153,7 +153,11 @@ def revenue_anomalies(df: DataFrame, by: Iterable[str] = ("dataset_id",), contam
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         return _score_series(pdf[cols], by, contamination, seed, min_days)
 
-    return feats.select(*cols).groupBy(*by).applyInPandas(score, schema)
+    # Series are tiny in bytes but costly in Python, so adaptive execution
+    # would pack them all into one task; an explicit repartition by key keeps
+    # one series per task slot and already satisfies the grouping.
+    slots = feats.sparkSession.sparkContext.defaultParallelism
+    return feats.select(*cols).repartition(slots, *by).groupBy(*by).applyInPandas(score, schema)
 
 
 def anomaly_overlay(df: DataFrame, by: Iterable[str] = ("dataset_id",),

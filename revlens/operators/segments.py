@@ -67,78 +67,95 @@ def rfm_zscores(df: DataFrame, by: Iterable[str] = ("dataset_id",),
     return z.select(*by, "user_id", *[f"z_{c}" for c in FEATURES])
 
 
-def _sq_dist(point: Column, centre: Column) -> Column:
-    return F.aggregate(F.zip_with(point, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
-
-
 def _uniform(*cols: Column) -> Column:
     """A seeded pseudo-random number in (0, 1) from a hash of ``cols``."""
     h = F.pmod(F.xxhash64(*cols), F.lit(2 ** 53))
     return (h.cast("double") + F.lit(0.5)) / F.lit(float(2 ** 53))
 
 
+def _distances(dims: int, k: int) -> list[Column]:
+    """Squared distance from the point (p0..) to each centre (c{j}_0..);
+    NULL where centre j does not exist. Plain arithmetic, so it compiles."""
+    out = []
+    for j in range(k):
+        terms = [(F.col(f"p{i}") - F.col(f"c{j}_{i}")) * (F.col(f"p{i}") - F.col(f"c{j}_{i}")) for i in range(dims)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        out.append(total)
+    return out
+
+
 class _Centres:
-    """Centroid arrays per (``by`` key, start), small enough to rebuild."""
+    """Centroids per (``by`` key, start), small enough to rebuild each pass."""
 
-    def __init__(self, spark, schema):
-        self.spark, self.schema = spark, schema
+    def __init__(self, spark, key_fields, dims: int, k: int):
+        self.spark, self.dims, self.k = spark, dims, k
+        fields = [*key_fields, T.StructField("start", T.IntegerType())]
+        fields += [T.StructField(f"c{j}_{i}", T.DoubleType()) for j in range(k) for i in range(dims)]
+        self.schema = T.StructType(fields)
         self.rows: dict[tuple, list[list[float]]] = {}
 
     def frame(self) -> DataFrame:
-        data = [(*key, cs) for key, cs in self.rows.items()]
-        return self.spark.createDataFrame(data, self.schema)
+        data = []
+        for key, cs in self.rows.items():
+            flat = []
+            for j in range(self.k):
+                flat += list(cs[j]) if j < len(cs) else [None] * self.dims
+            data.append((*key, *flat))
+        return F.broadcast(self.spark.createDataFrame(data, self.schema))
 
 
 def kmeans(points: DataFrame, by: Iterable[str], k: int = 4, starts: int = 10, seed: int = 42,
            max_iter: int = 40, tol: float = 1e-4) -> DataFrame:
     """Lloyd's k-means per ``by`` group on the ``point`` array column.
 
-    Returns ``points`` plus ``segment`` (0..k'-1) where k' = min(k, distinct
-    points of the group); the start with the lowest within-cluster sum of
-    squares wins per group. ``points`` must hold ``by``, ``user_id`` and
-    ``point``.
+    Returns ``by``, ``user_id`` and ``segment`` (0..k'-1) where k' = min(k,
+    distinct points of the group); the start with the lowest within-cluster
+    sum of squares wins per group. ``points`` must hold ``by``, ``user_id``
+    and ``point``.
     """
     by = by_cols(by)
     spark = points.sparkSession
-    pts = points.select(*by, "user_id", "point").checkpoint(eager=True)
+    head = points.select("point").take(1)
+    dims = len(head[0]["point"]) if head else 0
+    flat = points.select(*by, "user_id", *[F.col("point")[i].alias(f"p{i}") for i in range(dims)])
+    pts = flat.checkpoint(eager=True)
     key_fields = [f for f in pts.schema.fields if f.name in by]
-    schema = T.StructType([*key_fields, T.StructField("start", T.IntegerType()),
-                           T.StructField("centres", T.ArrayType(T.ArrayType(T.DoubleType())))])
     start_ids = F.explode(F.array(*[F.lit(s) for s in range(starts)])).alias("start")
     per_start = pts.select("*", start_ids)
+    point = F.array(*[F.col(f"p{i}") for i in range(dims)])
 
     # k-means++ seeding, one aggregate per centre.
-    centres = _Centres(spark, schema)
+    centres = _Centres(spark, key_fields, dims, k)
     first = per_start.groupBy(*by, "start").agg(
-        F.max_by("point", _uniform(F.col("user_id"), F.lit(seed), F.col("start"), F.lit(0))).alias("c"))
+        F.max_by(point, _uniform(F.col("user_id"), F.lit(seed), F.col("start"), F.lit(0))).alias("c"))
     for row in first.collect():
         centres.rows[(*[row[b] for b in by], row["start"])] = [list(row["c"])]
     for j in range(1, k):
-        cf = F.broadcast(centres.frame())
-        d2 = F.array_min(F.transform("centres", lambda c: _sq_dist(F.col("point"), c)))
-        weighted = per_start.join(cf, on=[*by, "start"]).withColumn("_d2", d2).where(F.col("_d2") > 0)
+        d2 = F.least(*_distances(dims, k))
+        weighted = per_start.join(centres.frame(), on=[*by, "start"]).withColumn("_d2", d2).where(F.col("_d2") > 0)
         draw = F.log(_uniform(F.col("user_id"), F.lit(seed), F.col("start"), F.lit(j))) / F.col("_d2")
-        nxt = weighted.groupBy(*by, "start").agg(F.max_by("point", draw).alias("c"))
+        nxt = weighted.groupBy(*by, "start").agg(F.max_by(point, draw).alias("c"))
         for row in nxt.collect():
             centres.rows[(*[row[b] for b in by], row["start"])].append(list(row["c"]))
 
     def assign(frame: DataFrame, cf: DataFrame) -> DataFrame:
-        dists = F.transform("centres", lambda c: _sq_dist(F.col("point"), c))
-        return (frame.join(F.broadcast(cf), on=[*by, "start"])
-                .withColumn("_dists", dists)
-                .withColumn("_best", F.array_min("_dists"))
-                .withColumn("segment", (F.array_position("_dists", F.col("_best")) - 1).cast("int")))
+        dists = _distances(dims, k)
+        best = F.least(*dists)
+        segment = F.lit(None).cast("int")
+        for j in reversed(range(k)):
+            segment = F.when(dists[j] == best, F.lit(j)).otherwise(segment)
+        return frame.join(cf, on=[*by, "start"]).withColumn("_best", best).withColumn("segment", segment)
 
-    head = pts.take(1)
-    dims = len(head[0]["point"]) if head else 0
     for _ in range(max_iter):
         assigned = assign(per_start, centres.frame())
         sums = assigned.groupBy(*by, "start", "segment").agg(
-            *[F.sum(F.col("point")[d]).alias(f"s{d}") for d in range(dims)], F.count(F.lit(1)).alias("n"))
+            *[F.sum(f"p{i}").alias(f"s{i}") for i in range(dims)], F.count(F.lit(1)).alias("n"))
         shift = 0.0
         for row in sums.collect():
             key = (*[row[b] for b in by], row["start"])
-            new = [row[f"s{d}"] / row["n"] for d in range(dims)]
+            new = [row[f"s{i}"] / row["n"] for i in range(dims)]
             old = centres.rows[key][row["segment"]]
             shift = max(shift, max(abs(a - b) for a, b in zip(new, old)))
             centres.rows[key][row["segment"]] = new
