@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import by_cols, clean_money
 from revlens.operators import breakdowns, channels, funnels, retention, summary, trends
+from revlens.operators.rollups import combine_per_key
 
 SOURCE_COLUMN_COUNT = 14  # columns of a stored activity row, reported as the table shape
 
@@ -89,9 +90,7 @@ def report_document(df: DataFrame, as_of, by: Iterable[str] = ("dataset_id",)) -
             F.map_from_entries(F.sort_array(F.collect_list(F.struct("country", "revenue")))).alias(
                 "country_breakdown")),
     ]
-    doc = s
-    for part in parts:
-        doc = doc.join(part, on=by, how="left")
+    doc = combine_per_key([s, *parts], by)
     metric_cols = [c for c in doc.columns if c not in by]
     document = F.to_json(F.struct(
         F.lit("metrics_update").alias("type"),

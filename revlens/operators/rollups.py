@@ -63,3 +63,20 @@ def empty_result(df: DataFrame, by: Iterable[str], ddl: str) -> DataFrame:
     for field in df.sparkSession.createDataFrame([], ddl).schema.fields:
         schema = schema.add(field)
     return df.sparkSession.createDataFrame([], schema)
+
+
+def combine_per_key(parts: list[DataFrame], by: Iterable[str]) -> DataFrame:
+    """Put side by side the columns of several one-row-per-key tables.
+
+    The tables are stacked (missing columns NULL) and grouped once by key,
+    instead of being joined in a chain: one small shuffle, and no chain of
+    joins on the key. On a table partitioned by that key, such a chain makes
+    dynamic partition pruning nest a copy of each side inside the next and
+    the plan grows exponentially.
+    """
+    by = by_cols(by)
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    values = [c for c in stacked.columns if c not in by]
+    return stacked.groupBy(*by).agg(*[F.first(c, ignorenulls=True).alias(c) for c in values])

@@ -14,7 +14,7 @@ from revlens.operators.channels import best_worst_channel, channel_economics
 from revlens.operators.funnels import funnel_summary
 from revlens.operators.kpis import engagement, kpi_totals, ltv_summary
 from revlens.operators.retention import retention_curve
-from revlens.operators.rollups import user_rollup
+from revlens.operators.rollups import combine_per_key, user_rollup
 from revlens.operators.trends import monthly_trend, period_growth
 
 SUMMARY_COLUMNS = (
@@ -53,9 +53,7 @@ def metrics_summary(df: DataFrame, by: Iterable[str] = ("dataset_id",)) -> DataF
         period_growth(df, by, monthly_trend(df, by)).drop("last_month"),
         best_worst_channel(df, by, channels, keys=totals),
     ]
-    out = totals
-    for part in parts:
-        out = out.join(part, on=by, how="left")
+    out = combine_per_key([totals, *parts], by)
     if "date" not in df.columns:
         out = out.fillna(0.0, subset=["revenue_growth", "user_growth", "mrr_growth"])
     if "event_type" not in df.columns:
