@@ -96,9 +96,11 @@ class _Centres:
         self.schema = T.StructType(fields)
         self.rows: dict[tuple, list[list[float]]] = {}
 
-    def frame(self) -> DataFrame:
+    def frame(self, keys=None) -> DataFrame:
         data = []
         for key, cs in self.rows.items():
+            if keys is not None and key not in keys:
+                continue
             flat = []
             for j in range(self.k):
                 flat += list(cs[j]) if j < len(cs) else [None] * self.dims
@@ -112,8 +114,11 @@ def kmeans(points: DataFrame, by: Iterable[str], k: int = 4, starts: int = 10, s
 
     Returns ``by``, ``user_id`` and ``segment`` (0..k'-1) where k' = min(k,
     distinct points of the group); the start with the lowest within-cluster
-    sum of squares wins per group. ``points`` must hold ``by``, ``user_id``
-    and ``point``.
+    sum of squares wins per group. A start has converged when the squared
+    shifts of its centres add up to at most ``tol`` (features are
+    standardised, so this is relative to their unit variance) and is left
+    out of later passes; passes stop when every start has converged. ``points`` must hold ``by``, ``user_id`` and
+    ``point``.
     """
     by = by_cols(by)
     spark = points.sparkSession
@@ -148,19 +153,21 @@ def kmeans(points: DataFrame, by: Iterable[str], k: int = 4, starts: int = 10, s
             segment = F.when(dists[j] == best, F.lit(j)).otherwise(segment)
         return frame.join(cf, on=[*by, "start"]).withColumn("_best", best).withColumn("segment", segment)
 
+    active = set(centres.rows)
     for _ in range(max_iter):
-        assigned = assign(per_start, centres.frame())
+        if not active:
+            break
+        assigned = assign(per_start, centres.frame(active))
         sums = assigned.groupBy(*by, "start", "segment").agg(
             *[F.sum(f"p{i}").alias(f"s{i}") for i in range(dims)], F.count(F.lit(1)).alias("n"))
-        shift = 0.0
+        moved: dict[tuple, float] = {}
         for row in sums.collect():
             key = (*[row[b] for b in by], row["start"])
             new = [row[f"s{i}"] / row["n"] for i in range(dims)]
             old = centres.rows[key][row["segment"]]
-            shift = max(shift, max(abs(a - b) for a, b in zip(new, old)))
+            moved[key] = moved.get(key, 0.0) + sum((a - b) ** 2 for a, b in zip(new, old))
             centres.rows[key][row["segment"]] = new
-        if shift <= tol:
-            break
+        active = {key for key, shift in moved.items() if shift > tol}
 
     final = assign(per_start, centres.frame())
     cost = final.groupBy(*by, "start").agg(F.sum("_best").alias("_wcss"))
