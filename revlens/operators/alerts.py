@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,3 +95,28 @@ def append_alert_rules(path: str, new_rules: DataFrame, as_of) -> None:
     out.select("id", "owner_id", "dataset_id", "metric", "threshold_type", "threshold_value", "webhook_url",
                F.coalesce(F.col("is_active").cast("bigint"), F.lit(1).cast("bigint")).alias("is_active"),
                "created_at").write.mode("append").parquet(path)
+
+
+def deliver_outbox(outbox: DataFrame, send) -> DataFrame:
+    """Deliver outbox messages with ``send(url, payload)`` inside the tasks.
+
+    Returns one row per message with ``status`` 'sent' or 'failed' and the
+    error text; an exception from ``send`` is recorded, never raised, so a
+    failed delivery does not fail the job. Write the result to a delivery
+    log to retry the failed ones later.
+    """
+    def run(batches):
+        for pdf in batches:
+            status, error = [], []
+            for url, payload in zip(pdf["webhook_url"], pdf["payload"]):
+                try:
+                    send(url, payload)
+                    status.append("sent")
+                    error.append(None)
+                except Exception as exc:  # recorded in the delivery log
+                    status.append("failed")
+                    error.append(f"{type(exc).__name__}: {exc}")
+            yield pdf.assign(status=status, error=pd.Series(error, dtype="object"))
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in outbox.schema.fields)
+    return outbox.mapInPandas(run, f"{fields}, status string, error string")

@@ -91,3 +91,18 @@ def test_snapshot_round_trip(spark, scratch):
         snapshots.read_snapshot(spark, scratch, "000000000000")
     with pytest.raises(KeyError):
         snapshots.write_snapshots(activity, datasets, scratch, "2026-07-01 00:00:00", ["ds_9999"])
+
+
+def test_outbox_delivery_records_failures(spark):
+    outbox = spark.createDataFrame(
+        [(1, "d", "https://ok.invalid/a", "m", 1.0, "{}"), (2, "d", "https://down.invalid/b", "m", 2.0, "{}")],
+        "rule_id long, dataset_id string, webhook_url string, metric string, value double, payload string")
+
+    def send(url, payload):
+        # a made-up sender for the test: one endpoint is down
+        if "down" in url:
+            raise ConnectionError("endpoint down")
+
+    result = {r.rule_id: (r.status, r.error) for r in alerts.deliver_outbox(outbox, send).collect()}
+    assert result[1] == ("sent", None)
+    assert result[2][0] == "failed" and "endpoint down" in result[2][1]
