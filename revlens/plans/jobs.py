@@ -284,8 +284,14 @@ def snapshot_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Headline metrics of every shared snapshot from its frozen rows."""
-    return snapshots.snapshot_metrics(read_table(spark, base, "snapshots"))
+    """Headline metrics of every shared snapshot from its frozen rows.
+
+    The decoded rows are checkpointed once, so the summary's many subplans
+    read them instead of parsing every frozen JSON frame again."""
+    work_dir(spark)
+    table = read_table(spark, base, "snapshots")
+    rows = snapshots.decode_snapshots(table).checkpoint(eager=True)
+    return snapshots.snapshot_metrics(table, rows)
 
 
 def write_snapshot(spark: SparkSession, base: str) -> DataFrame:
