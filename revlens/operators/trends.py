@@ -202,7 +202,7 @@ def period_report(df: DataFrame, metrics: Sequence[str] = REPORT_METRICS,
         *by, "period_type", F.col("_v.metric").alias("metric"), "period", F.col("_v.value").alias("value"))
 
 
-def approx_distinct_users(df: DataFrame, by: Iterable[str] = ("dataset_id",), rsd: float = 0.01) -> DataFrame:
+def approx_distinct_users(df: DataFrame, by: Iterable[str] = ("dataset_id",), rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of distinct users per month (rows with a date and
     a user); sketches merge on the map side, so no user list is shuffled."""
     by = by_cols(by)

@@ -109,3 +109,31 @@ def test_isolation_forest_finds_spikes(spark):
     flagged = {(r.day - start).days for r in anomalies.revenue_anomalies(df).collect()}
     assert spikes <= flagged
     assert 5 <= len(flagged) <= 15
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_queries_stay_within_their_bounds(spark, scale):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from revlens.operators import kpis, trends
+    df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], scale, "activity.parquet"))
+    approx = trends.approx_distinct_users(df)
+    exact = trends.monthly_trend(df).select("dataset_id", "month", "users")
+    joined = approx.join(exact, ["dataset_id", "month"], "full")
+    assert joined.where(F.col("approx_users").isNull() | F.col("users").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("approx_users") - F.col("users")) > 0.05 * F.col("users")).count() == 0
+
+    revenue = {}
+    for r in kpis.per_user_revenue(df).collect():
+        revenue.setdefault(r.dataset_id, []).append(r.revenue)
+    for r in kpis.approx_ltv_percentiles(df).collect():
+        values = sorted(revenue[r.dataset_id])
+        n = len(values)
+        assert r.users == n
+        for q, got in ((0.5, r.p50_approx), (0.9, r.p90_approx)):
+            # For fewer than 100 users no integer rank may lie within 0.01 x users
+            # of q x users, so one rank of slack is allowed there.
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert any(abs(rank - q * n) <= max(0.01 * n, 1.0) + 1e-9 for rank in ranks)
