@@ -144,7 +144,16 @@ def revenue_anomalies(df: DataFrame, by: Iterable[str] = ("dataset_id",), contam
     give no rows.
     """
     by = by_cols(by)
-    feats = anomaly_features(df, by) if features is None else features
+    # Series are tiny in bytes but costly in Python, so adaptive execution
+    # would pack them all into one task. An explicit repartition by key under
+    # the feature windows (which it already satisfies, so they add no
+    # shuffle) keeps the series spread over the task slots.
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if features is None:
+        daily = daily_revenue(df, by).repartition(slots, *by)
+        feats = anomaly_features(df, by, daily=daily)
+    else:
+        feats = features.repartition(slots, *by)
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in feats.schema.fields if f.name in by)
     schema = (f"{key_ddl}, day date, revenue double, dow int, month int, revenue_lag1 double, "
               "revenue_rolling7 double, anomaly int, anomaly_score double")
@@ -153,11 +162,7 @@ def revenue_anomalies(df: DataFrame, by: Iterable[str] = ("dataset_id",), contam
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         return _score_series(pdf[cols], by, contamination, seed, min_days)
 
-    # Series are tiny in bytes but costly in Python, so adaptive execution
-    # would pack them all into one task; an explicit repartition by key keeps
-    # one series per task slot and already satisfies the grouping.
-    slots = feats.sparkSession.sparkContext.defaultParallelism
-    return feats.select(*cols).repartition(slots, *by).groupBy(*by).applyInPandas(score, schema)
+    return feats.select(*cols).groupBy(*by).applyInPandas(score, schema)
 
 
 def anomaly_overlay(df: DataFrame, by: Iterable[str] = ("dataset_id",),
