@@ -81,7 +81,7 @@ def test_packed_sequences_have_no_gaps(spark, tokenizer):
 
 
 def test_pack_fills_sequences(spark):
-    lengths = spark.range(20_000).selectExpr("id AS doc_id", "0 AS piece", "1 + id * id % 1500 AS length")
+    lengths = spark.range(20_000).selectExpr("id AS doc_id", "0 AS piece", "1 + pmod(xxhash64(id), 1500) AS length")
     packed = pack(lengths, capacity=4096, task_pieces=10_000)
     used = packed.selectExpr("count(DISTINCT sequence_id) AS n", "sum(length) / 4096 AS least").first()
     assert used.n <= 1.01 * float(used.least) + 2
