@@ -2,9 +2,10 @@
 
 Texts are normalised by deleting ASCII white space, range-partitioned on their
 bytes with sampled splitters and sorted externally, so equal texts lie side by
-side and are told apart by comparing neighbours in full. A text held by many
-documents is dealt over ``salts`` sub-keys first, so its rows spread over many
-partitions; the sub-groups are then joined up by their digests alone.
+side and are told apart by comparing neighbours in full. The splitters hold
+only the head of a text, which keeps the driver's sample small. Texts and heads
+that many documents share are dealt over ``salts`` sub-keys, so their rows
+spread over many partitions; sub-groups are then joined up by digest.
 """
 
 from __future__ import annotations
@@ -39,9 +40,10 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col(id_col).alias("id"), F.coalesce(F.char_length(text), F.lit(0)).alias("chars"),
         without_white_space(text).alias("content"), F.pmod(F.xxhash64(id_col), F.lit(salts)).alias("salt"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_group = Window.partitionBy("content", "salt").orderBy(F.desc("chars"), F.asc_nulls_last("id"))
+    rows = rows.withColumn("head", F.left("content", F.lit(32)))
+    in_group = Window.partitionBy("head", "salt", "content").orderBy(F.desc("chars"), F.asc_nulls_last("id"))
     ranked = stored(
-        rows.repartitionByRange(parts, "content", "salt")
+        rows.repartitionByRange(parts, "head", "salt")
         .select("id", "chars", "salt", "content", F.row_number().over(in_group).alias("place"))
         .select("id", "chars", "salt", "place", F.sha2("content", 256).alias("digest")), "copies")
 

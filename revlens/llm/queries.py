@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import exact_copies, packing, source_mix, token_files
+from revlens.llm import exact_copies, language_id, packing, similar_documents, source_mix, token_files, topk_search
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -23,6 +23,13 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Predict the language of all documents, learning from three quarters of them."""
+    docs = _documents(spark, base).withColumn("held_out", language_id.fold("doc_id", 4) == 2)
+    model = language_id.train(docs.where("NOT held_out").select("doc_id", "text", "lang"))
+    return language_id.identify(docs, model, carry=("held_out",))
+
+
 def token_set(spark: SparkSession, base: str) -> DataFrame:
     """Write all documents as coded token ids, read them back and digest each one."""
     path = token_files.new_token_set_path(spark)
@@ -47,3 +54,14 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, base: str) -> DataFrame:
     """The exact copies of every document and the one that stays."""
     return exact_copies.copy_groups(_documents(spark, base))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 5 rows most like every fiftieth vector, among all rows."""
+    vectors = topk_search.scaled_vectors(spark.read.parquet(f"{base}/embeddings.parquet"))
+    return topk_search.nearest(vectors, vectors.where("id % 50 = 0"))
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Components of documents that share 85 % of their four-word shingles."""
+    return similar_documents.similar_documents(_documents(spark, base), words=4, percent=85)
