@@ -228,6 +228,18 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         label, f"{fields}, lang_pred string, score double, spans array<struct<lang:string,first_word:bigint,words:bigint>>")
 
 
+def in_known_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.4, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, that have a language with ``least_score``.
+
+    This rejects texts that are NULL, have no letter or belong to no language
+    for the larger part.
+    """
+    others = tuple(c for c in docs.columns if c != id_col)
+    labelled = identify(docs.select(*docs.columns), model, id_col, text_col, carry=others)
+    return labelled.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select(*docs.columns)
+
+
 def fold(id_col: str, folds: int) -> Column:
     """The fold of a document, from the CRC-32 of its id as text."""
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(folds))

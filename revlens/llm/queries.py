@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import exact_copies, language_id, packing, similar_documents, source_mix, token_files, topk_search
+from revlens.llm import exact_copies, language_id, packing, recurrent_lm, repeated_spans, similar_documents, source_mix, token_files, topk_search
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -65,3 +65,17 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Components of documents that share 85 % of their four-word shingles."""
     return similar_documents.similar_documents(_documents(spark, base), words=4, percent=85)
+
+
+def unrepeated_documents(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one holds."""
+    cut = repeated_spans.remove_repeats(_documents(spark, base))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log-likelihood of all documents, by a model that learns from six sevenths of them."""
+    docs = _documents(spark, base)
+    held_out = language_id.fold("doc_id", 7) == 2
+    scores = recurrent_lm.score_documents(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -184,3 +184,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "content", F.coalesce("component", "id").alias("component")), "components")
     return rows.select("id", "n", "content").join(by_content, "content", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+
+
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each component, that with the smallest id, with all its columns."""
+    marked = similar_documents(docs, id_col, text_col, words, percent)
+    first = marked.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_first_id")).distinct()
+    return docs.join(first, F.col(id_col).cast("bigint").eqNullSafe(F.col("_first_id")), "left_semi")

@@ -106,3 +106,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     copies = F.least(F.floor("rate") + F.when(more & (F.col("extra") > 0), 1).otherwise(0), F.lit(cap))
     return with_plan(placed, stored(cut, "mix-cut")).select(
         F.col("id").alias(id_col), "size", "source_size", "target", copies.cast("int").alias("copies"))
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """The documents of the mix, each as often as it is taken, with all their columns."""
+    taken = mix_sources(docs, id_col, **options).where("copies > 0").select(F.col(id_col).alias("_taken_id"), "copies").dropDuplicates(["_taken_id"])
+    return (docs.join(taken.withColumnRenamed("copies", "_copies"), F.col(id_col).eqNullSafe(F.col("_taken_id")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
