@@ -90,14 +90,19 @@ def _matched(texts: DataFrame, keys_of: Callable, owners: int, kind: type, ancho
             else:
                 hit = doc[order] != doc[order][first][run]
             doc, key = doc[order][hit], plain[order][hit]
+        return pa.Table.from_batches(messages(doc, key, doc % owners), schema)
+
+    def gather(group: pa.Table) -> pa.Table:
+        doc, key = unpack(group, kind)
         order = np.argsort(doc, kind="stable")
         doc, key = doc[order], key[order]
-        cuts = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1, append=doc[-1] + 1)) if len(doc) else np.zeros(1, int)
+        cuts = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1, append=doc[-1] + 1))
         return pa.table({"id": pa.array(doc[cuts[:-1]], pa.int64()),
                          "keys": pa.array([key[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())})
 
-    return (texts.mapInArrow(send, MESSAGE).groupBy("owner").applyInArrow(match, "id bigint, keys binary")
-            .groupBy("id").agg(F.collect_list("keys").alias("keys")))
+    schema = pa.schema([("owner", pa.int32()), *[(c, pa.binary()) for c in ("docs", "counts", "keys")]])
+    return (texts.mapInArrow(send, MESSAGE).groupBy("owner").applyInArrow(match, MESSAGE)
+            .groupBy("owner").applyInArrow(gather, "id bigint, keys binary"))
 
 
 def _covered(starts: np.ndarray, words: int, length: int) -> np.ndarray:
@@ -109,8 +114,8 @@ def _covered(starts: np.ndarray, words: int, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _among(keys: np.ndarray, found: list[bytes] | None, kind: type) -> np.ndarray:
-    return np.isin(keys, np.frombuffer(b"".join(found or []), kind))
+def _among(keys: np.ndarray, found: bytes, kind: type) -> np.ndarray:
+    return np.isin(keys, np.frombuffer(found, kind))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13) -> DataFrame:
@@ -137,7 +142,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         keys[::block] |= ANCHOR
         return keys
 
-    def near_hits(text: str | None, found: list[bytes]) -> np.ndarray:
+    def near_hits(text: str | None, found: bytes) -> np.ndarray:
         words = word_hashes(text)
         hit = _among(probes(words).astype(np.uint32), found, np.uint32)
         reach = np.concatenate([[0], np.cumsum(hit)])
