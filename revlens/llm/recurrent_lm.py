@@ -24,12 +24,34 @@ from pyspark.sql import functions as F
 
 from revlens.llm.messages import MESSAGE, messages, unpack
 from revlens.llm.storage import stored
-from revlens.llm.words import word_hashes
+from revlens.llm.tokens import text_chunks
+from revlens.llm.words import word_hash, word_hashes
 
 END = 0  # symbol that closes a text; also what comes before its first word
 RARE = 1  # symbol of all words outside the vocabulary
 
 
+class _Places(dict):
+    """A place for every distinct word, and columns with what is known of it."""
+
+    def __init__(self) -> None:
+        self.new: list[int] = []
+        self.size, self.columns = 0, [np.zeros(1024, kind) for kind in (np.uint64, np.int64, np.int64)]
+
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = len(self)
+        self.new.append(word_hash(word))
+        return place
+
+    def keep(self, *values: np.ndarray) -> None:
+        end = self.size + len(values[0])
+        for i, (column, value) in enumerate(zip(self.columns, values)):
+            if end > len(column):
+                column = self.columns[i] = np.concatenate([column, np.zeros(end, column.dtype)])
+            column[self.size:end] = value
+        self.size = end
+
+
 class Vocabulary:
     """Frequent words by hash, with exact counts of training tokens.
 
@@ -54,6 +76,28 @@ class Vocabulary:
         known = (ends + 1 + own.sum() + len(own)) / (total + distinct + 1)
         self.log_rare = np.log10(max(1 - known, 1 / (total + distinct + 1)))  # base probability of all words without a symbol
 
+    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, symbol and training count of every word of a text, A-Z as a-z.
+
+        Words recur, so each distinct one is looked up once; at a million the
+        memory starts anew.
+        """
+        memory = self.__dict__.setdefault("_memory", _Places())
+        parts = []
+        for chunk in text_chunks(text):
+            if len(memory) > 1_000_000:
+                memory = self._memory = _Places()
+            words = chunk.lower().split()
+            at = np.fromiter(map(memory.__getitem__, words), np.int64, len(words))
+            if memory.new:
+                hashes = np.array(memory.new, np.uint64)
+                memory.new = []
+                memory.keep(hashes, *self.find(hashes))
+            parts.append([column[at] for column in memory.columns])
+        if not parts:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return tuple(map(np.concatenate, zip(*parts)))
+
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Symbol and training count of every word; count -1 says that it isn't held here."""
         if not len(self.hashes):
@@ -225,7 +269,7 @@ def _score_texts(w: Weights, texts: list[np.ndarray], lanes: int = 256, window:
     return np.array([total[lane, at + len(t) - 1] - total[lane, at - 1] for (lane, at), t in zip(places, texts)]) / np.log(10)
 
 
-def learn_vocabulary(training: DataFrame, symbols: int = 4096, share: float = 1e-6) -> Vocabulary:
+def learn_vocabulary(training: DataFrame, symbols: int = 2048, share: float = 1e-6) -> Vocabulary:
     """Count all words of the training texts and keep those that make up ``share`` of them.
 
     There are at most ``1 / share`` such words in a corpus of any size.
@@ -245,13 +289,13 @@ def learn_vocabulary(training: DataFrame, symbols: int = 4096, share: float = 1e
                       int(words) + ends, distinct + (ends > 0), symbols)
 
 
-def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 32, rounds: int = 3, share: float = 1 / 16,
-          least_words: int = 2_000_000, span: int = 256, window: int = 32, rate: float = 0.01) -> Weights:
-    """Train on spans from all over the training texts, in rounds that average all tasks' weights.
+def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 24, rounds: int = 3, share: float = 1 / 16,
+          least_words: int = 2_000_000, window: int = 32, rate: float = 0.01) -> Weights:
+    """Train on a span of every training text, in rounds that average all tasks' weights.
 
-    A round reads ``share`` of the words, but ``least_words`` if the corpus has them; a
-    hash deals the spans of ``span`` words out to rounds, so they come from all
-    documents. Sums of weights meet in 16 groups before the driver averages them.
+    A round reads ``share`` of each text, but more if the corpus has fewer than
+    ``least_words`` in that; a hash sets where the span begins, anew in each round.
+    Sums of weights meet in 16 groups before the driver averages them.
     """
     weights = Weights.new(vocabulary, hidden)
     part = min(1.0, max(share, least_words / max(1, vocabulary.total)))
@@ -264,12 +308,10 @@ def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 32, rounds:
         def learn(batches: Iterator[pa.RecordBatch], start: Weights = weights, number: int = number) -> Iterator[pa.RecordBatch]:
             trainer, held, size, seen = Trainer(start, rate / (1 + number)), [], 0, 0
             for batch in batches:
-                for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    symbols = np.append(vocabulary.find(word_hashes(text.as_py(), lower=True))[0], END)
-                    for at in range(0, len(symbols), span):
-                        if ((key + 7919 * at) * 2654435761 % 2 ** 32 / 2 ** 32 + number * part) % 1 < part:
-                            held.append(symbols[at:at + span])
-                            size += len(held[-1])
+                for text, closed in zip(batch.column(0), batch.column(1).to_pylist()):
+                    symbols = vocabulary.read(text.as_py())[1]
+                    held.append(np.append(symbols, END) if closed else symbols)
+                    size += len(held[-1])
                     if size >= 1 << 17:
                         trainer.learn(_lanes(held, 64)[0], window)
                         held, size, seen = [], 0, seen + size
@@ -285,7 +327,10 @@ def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 32, rounds:
             total = sum(np.frombuffer(x.as_py(), "<f4").astype(np.float64) for x in group["sums"])
             return pa.table({"words": [sum(group["words"].to_pylist())], "sums": pa.array([total.tobytes()], pa.binary())})
 
-        sums = (training.select(F.xxhash64("id", F.lit("span")).alias("key"), "text").mapInArrow(learn, "meet int, words bigint, sums binary")
+        size = F.ceil(F.char_length("text") * part).cast("int")
+        start = F.floor((F.xxhash64("id", F.lit(number)) / F.lit(2.0 ** 64) + 0.5) * (F.char_length("text") - size + 1)).cast("int")
+        spans = training.where("text IS NOT NULL").select(F.substring("text", start + 1, size), start + size == F.char_length("text"))
+        sums = (spans.toDF("text", "closed").mapInArrow(learn, "meet int, words bigint, sums binary")
                 .groupBy("meet").applyInArrow(add, "words bigint, sums binary").collect())
         if not sums:
             break
@@ -308,8 +353,8 @@ def _rare_words(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for at in range(0, batch.num_rows, 2048):
                 docs, keys = [], []
                 for doc, text, learnt in zip(*[c.to_pylist() for c in batch.slice(at, 2048).columns]):
-                    words = word_hashes(text, lower=True)
-                    words = words[vocabulary.find(words)[1] < 0]
+                    words, _, counts = vocabulary.read(text)
+                    words = words[counts < 0]
                     keys.append(words & ~np.uint64(1) | np.uint64(learnt))
                     docs.append(np.full(len(words), doc, np.int64))
                 doc, key = np.concatenate(docs), np.concatenate(keys)
@@ -352,7 +397,7 @@ def score_documents(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                symbols, counts = vocabulary.find(word_hashes(text.as_py(), lower=True))
+                _, symbols, counts = vocabulary.read(text.as_py())
                 logs = np.log10(np.maximum(counts, 0) + 1)
                 ids.append(doc)
                 closed.append(np.append(symbols, END))
