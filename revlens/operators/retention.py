@@ -3,8 +3,8 @@
 A user's first-seen time comes from an aggregate per (dataset, user) that is
 joined back, never from a window over raw events: a window would put all
 rows of one very active user into one task, while the aggregate is combined
-on the map side and the join's skewed partitions are split by adaptive
-execution. Before the join the events are collapsed to what the metric
+on the map side. Adaptive execution splits the skewed join of such a user when
+the first-seen times are a stored table. Before the join the events are collapsed to what the metric
 needs (one row per user and day, or per user and month).
 """
 
@@ -29,13 +29,20 @@ def first_seen(df: DataFrame, by: Iterable[str] = ("dataset_id",)) -> DataFrame:
             .groupBy(*by, "user_id").agg(F.min("date").alias("first_date")))
 
 
-def events_with_first_seen(df: DataFrame, by: Iterable[str] = ("dataset_id",)) -> DataFrame:
+def events_with_first_seen(df: DataFrame, by: Iterable[str] = ("dataset_id",),
+                           seen: DataFrame | None = None) -> DataFrame:
     """Every row with a user, plus the user's first-seen time and the whole
-    24-hour periods elapsed since then."""
+    24-hour periods elapsed since then.
+
+    Give ``seen`` (what ``first_seen`` returns) as a stored or checkpointed
+    table: adaptive execution then splits the join of a user who holds much of
+    all activity, which it can't do above an aggregate.
+    """
     by = by_cols(by)
     rows = df.where(F.col("user_id").isNotNull())
     extra = [c for c in ("event_id",) if c in df.columns]
-    joined = rows.select(*extra, *by, "user_id", "date").join(first_seen(df, by), on=[*by, "user_id"])
+    joined = rows.select(*extra, *by, "user_id", "date").join(
+        first_seen(df, by) if seen is None else seen, on=[*by, "user_id"])
     return joined.select(
         *extra, *by, "user_id", "date", "first_date",
         whole_days(F.col("first_date"), F.col("date")).alias("days_since_first"),
@@ -77,7 +84,9 @@ def retention_curve(df: DataFrame, by: Iterable[str] = ("dataset_id",),
     wanted = [int(d) for d in days]
     hits = (offsets.where(F.col("day").isin(wanted)).distinct()
             .groupBy(*by, "day").agg(F.count(F.lit(1)).alias("_active")))
-    totals = seen.groupBy(*by).agg(F.count(F.lit(1)).alias("_all"))
+    counted = seen.groupBy(*by).agg(F.count(F.lit(1)).alias("_users"))
+    keys = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+    totals = (keys.join(counted, on=by, how="left") if by else counted).withColumn("_all", F.coalesce("_users", F.lit(0)))
     grid = totals.select(*by, "_all", F.explode(F.array(*[F.lit(d).cast("bigint") for d in wanted])).alias("day"))
     out = grid.join(hits, on=[*by, "day"], how="left")
     retention = F.when(F.col("_all") > 0,

@@ -108,17 +108,20 @@ class _Centres:
         return F.broadcast(self.spark.createDataFrame(data, self.schema))
 
 
+# Squared shift that sums in another order may give to centres that stand still.
+ROUNDING = 1e-18
+
+
 def kmeans(points: DataFrame, by: Iterable[str], k: int = 4, starts: int = 10, seed: int = 42,
-           max_iter: int = 40, tol: float = 1e-4) -> DataFrame:
+           tol: float = 1e-4) -> DataFrame:
     """Lloyd's k-means per ``by`` group on the ``point`` array column.
 
     Returns ``by``, ``user_id`` and ``segment`` (0..k'-1) where k' = min(k,
     distinct points of the group); the start with the lowest within-cluster
-    sum of squares wins per group. A start has converged when the squared
-    shifts of its centres add up to at most ``tol`` (features are
-    standardised, so this is relative to their unit variance) and is left
-    out of later passes; passes stop when every start has converged. ``points`` must hold ``by``, ``user_id`` and
-    ``point``.
+    sum of squares wins per group. Starts are compared once the squared shifts
+    of their centres add up to at most ``tol`` (features are standardised, so
+    this is relative to their unit variance); the winner goes on until no user
+    changes cluster. ``points`` must hold ``by``, ``user_id`` and ``point``.
     """
     by = by_cols(by)
     spark = points.sparkSession
@@ -153,10 +156,11 @@ def kmeans(points: DataFrame, by: Iterable[str], k: int = 4, starts: int = 10, s
             segment = F.when(dists[j] == best, F.lit(j)).otherwise(segment)
         return frame.join(cf, on=[*by, "start"]).withColumn("_best", best).withColumn("segment", segment)
 
-    active = set(centres.rows)
-    for _ in range(max_iter):
-        if not active:
-            break
+    def settle(active: set, most_shift: float) -> None:
+        while active:
+            active = step(active, most_shift)
+
+    def step(active: set, most_shift: float) -> set:
         assigned = assign(per_start, centres.frame(active))
         sums = assigned.groupBy(*by, "start", "segment").agg(
             *[F.sum(f"p{i}").alias(f"s{i}") for i in range(dims)], F.count(F.lit(1)).alias("n"))
@@ -167,12 +171,14 @@ def kmeans(points: DataFrame, by: Iterable[str], k: int = 4, starts: int = 10, s
             old = centres.rows[key][row["segment"]]
             moved[key] = moved.get(key, 0.0) + sum((a - b) ** 2 for a, b in zip(new, old))
             centres.rows[key][row["segment"]] = new
-        active = {key for key, shift in moved.items() if shift > tol}
-
-    final = assign(per_start, centres.frame())
-    cost = final.groupBy(*by, "start").agg(F.sum("_best").alias("_wcss"))
-    best = cost.groupBy(*by).agg(F.min_by("start", F.struct("_wcss", "start")).alias("start"))
-    return final.join(best, on=[*by, "start"], how="left_semi").select(*by, "user_id", "segment")
+        return {key for key, shift in moved.items() if shift > most_shift}
+
+    settle(set(centres.rows), tol)
+    cost = assign(per_start, centres.frame()).groupBy(*by, "start").agg(F.sum("_best").alias("_wcss"))
+    best = cost.groupBy(*by).agg(F.min_by("start", F.struct("_wcss", "start")).alias("start")).collect()
+    winners = {(*[row[b] for b in by], row["start"]) for row in best}
+    settle(winners, ROUNDING)
+    return assign(per_start, centres.frame(winners)).select(*by, "user_id", "segment")
 
 
 def rfm_segments(df: DataFrame, by: Iterable[str] = ("dataset_id",), k: int = 4, starts: int = 10,

@@ -10,7 +10,7 @@ g AS (SELECT dataset_id, max(month) FILTER (WHERE rn = 1) AS last_month,
              count(*) FILTER (WHERE rn <= 2) AS months
       FROM r GROUP BY dataset_id)
 SELECT dataset_id, last_month,
-       CASE WHEN months < 2 THEN 0.0 WHEN p <> 0 THEN 100.0 * (r - p) / p END AS revenue_growth,
-       CASE WHEN months < 2 THEN 0.0 WHEN pu <> 0 THEN 100.0 * (u - pu) / pu END AS user_growth,
+       CASE WHEN coalesce(months, 0) < 2 THEN 0.0 WHEN p <> 0 THEN 100.0 * (r - p) / p END AS revenue_growth,
+       CASE WHEN coalesce(months, 0) < 2 THEN 0.0 WHEN pu <> 0 THEN 100.0 * (u - pu) / pu END AS user_growth,
        CASE WHEN months >= 2 AND p > 0 THEN 100.0 * (r - p) / p ELSE 0.0 END AS mrr_growth
-FROM g
+FROM (SELECT DISTINCT dataset_id FROM activity) LEFT JOIN g USING (dataset_id)

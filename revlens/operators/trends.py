@@ -80,7 +80,7 @@ def period_growth(df: DataFrame, by: Iterable[str] = ("dataset_id",),
 
     ``revenue_growth`` and ``user_growth`` are NULL on a zero base;
     ``mrr_growth`` is 0 unless the base is positive; all are 0 with fewer
-    than two months.
+    than two months. A key without dated rows has no ``last_month``.
     """
     by = by_cols(by)
     trend = monthly_trend(df, by) if trend is None else trend
@@ -93,7 +93,9 @@ def period_growth(df: DataFrame, by: Iterable[str] = ("dataset_id",),
         F.max(F.when(F.col("_recent") == 2, F.col("users"))).alias("_pu"),
         F.count(F.lit(1)).alias("_months"),
     )
-    two = F.col("_months") >= 2
+    keys = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+    agg = keys.join(agg, on=by, how="left") if by else agg
+    two = F.coalesce("_months", F.lit(0)) >= 2
 
     def growth(cur: str, prev: str):
         return F.lit(100.0) * ratio(F.col(cur) - F.col(prev), F.col(prev))

@@ -213,7 +213,9 @@ def cohort_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 def events_with_first_seen(spark: SparkSession, base: str) -> DataFrame:
     """Every row with its user's first-seen time and days since."""
-    return retention.events_with_first_seen(read_activity(spark, base))
+    work_dir(spark)
+    activity = read_activity(spark, base)
+    return retention.events_with_first_seen(activity, seen=retention.first_seen(activity).checkpoint())
 
 
 def user_cohorts(spark: SparkSession, base: str) -> DataFrame:
@@ -405,11 +407,11 @@ def export_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Table ``name`` under ``base`` read as a file stream: files landing in
-    the folder are picked up as they arrive."""
+    """Table ``name`` under ``base`` read as a file stream, whether it is one
+    file or a folder of part files; files landing in the folder are picked up
+    as they arrive."""
     schema = read_table(spark, base, name).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .parquet(base.rstrip("/")))
+    return spark.readStream.schema(schema).parquet(f"{base.rstrip('/')}/{name}.parquet*")
 
 
 def _activity_stream(spark: SparkSession, base: str) -> DataFrame:
