@@ -30,12 +30,17 @@ class WordEncoder:
     up afterwards. At ``most_words`` remembered words the memory starts anew.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
+        one = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.folds_case = one("Ab") == one("ab")
+        # Marks that this tokenizer always parts from a letter or digit before them.
+        self.marks = {m.encode(): np.array(one(m), np.uint32) for m in ".,"
+                      if one(f"a{m}") == one("a") + one(m) and one(f"1{m}") == one("1") + one(m)}
         self._forget()
 
     def _forget(self) -> None:
@@ -44,12 +49,29 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, words: list[bytes]) -> None:
+        """Encode new words; variants of one word take the ids of their stem."""
+        stems = [self._stem(w) for w in words]
+        self._add(sorted({s for s, _ in stems}.difference(self.index)))
+        variants = [(w, stem, tail) for w, (stem, tail) in zip(words, stems) if w not in self.index]
+        at = [self.index[stem] for _, stem, _ in variants]
+        own = [self.ids[i:j] for i, j in zip(self.starts[at].tolist(), self.starts[[i + 1 for i in at]].tolist())]
+        self._append([w for w, _, _ in variants], [np.concatenate([i, self.marks[t]]) if t else i for i, (_, _, t) in zip(own, variants)])
+
+    def _stem(self, word: bytes) -> tuple[bytes, bytes]:
+        tail = word[-1:] if word[-1:] in self.marks and word[-2:-1].isalnum() else b""
+        stem = word[:-1] if tail else word
+        return (stem.lower() if self.folds_case and stem.isalpha() else stem), tail
+
+    def _add(self, words: list[bytes]) -> None:
         found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ids = [e.ids for e in found]
-        ends = self.starts[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)
-        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
-        self.starts = np.concatenate([self.starts, ends])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32)])
+        self._append(words, [e.ids for e in found])
+
+    def _append(self, words: list[bytes], ids: list) -> None:
+        if words:
+            ends = self.starts[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)
+            self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
+            self.starts = np.concatenate([self.starts, ends])
+            self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32)])
 
     def learn_from(self, texts: list[str | None]) -> None:
         """Encode the unknown words of several texts together."""
