@@ -228,7 +228,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         label, f"{fields}, lang_pred string, score double, spans array<struct<lang:string,first_word:bigint,words:bigint>>")
 
 
-def in_known_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.4, id_col: str = "doc_id",
+def in_known_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.2, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, that have a language with ``least_score``.
 
