@@ -9,7 +9,8 @@ shingles are expanded and compared in full.
 Only components of links are wanted, so not every pair needs a look. A first pass
 links each group to the group that leads most of its shingles, which joins up
 large families of copies. The second pass takes all pairs between different
-components, so no link that would join two components is missed.
+components, so no link that would join two components is missed. It leaves out
+pairs whose sketches differ in more places than similar sets can.
 """
 
 from __future__ import annotations
@@ -34,6 +35,15 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(run_hashes(found, min(words, len(found)))) if len(found) else found
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """256 bits: whether an odd number of shingles falls into each of 256 classes.
+
+    Every bit in which two sketches differ takes a shingle that only one set has.
+    """
+    odd = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1024):
@@ -79,7 +89,8 @@ def _prefixes(common: dict[str, np.ndarray], words: int, percent: int):
             yield pa.RecordBatch.from_arrays([
                 ids, pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.md5(s.tobytes()).digest() for s in sets], pa.binary()),
-                pa.array([p.view(np.int64) for p in first], pa.list_(pa.int64()))], ["id", "n", "content", "prefix"])
+                pa.array([p.view(np.int64) for p in first], pa.list_(pa.int64())),
+                pa.array([sketch(s) for s in sets], pa.list_(pa.int64()))], ["id", "n", "content", "prefix", "sketch"])
 
     return run
 
@@ -99,6 +110,12 @@ def _may_link(n: Column, m: Column, shared: Column, percent: int) -> Column:
     return (missing(n) <= n - _overlap(n, m, percent)) | (missing(m) <= m - _overlap(n, m, percent))
 
 
+def _sketches_fit(n: Column, m: Column, one: Column, two: Column, percent: int) -> Column:
+    """Whether sets of n and m with these sketches can be similar; true where a sketch is NULL."""
+    apart = sum(F.bit_count(one[i].bitwiseXOR(two[i])) for i in range(4))
+    return F.coalesce(apart <= n + m - 2 * _overlap(n, m, percent), F.lit(True))
+
+
 def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m))
 
@@ -140,15 +157,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     common = common_shingles(texts, words)
     rows = stored(texts.mapInArrow(
-        _prefixes(common, words, percent), "id bigint, n bigint, content binary, prefix array<bigint>"), "prefixes")
+        _prefixes(common, words, percent), "id bigint, n bigint, content binary, prefix array<bigint>, sketch array<bigint>"), "prefixes")
     # One text for each distinct set, and one group for each distinct prefix and size.
     distinct = stored(rows.where("n > 0").groupBy("content").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix")), "distinct-sets")
-    groups = distinct.groupBy("n", "prefix").agg(F.min("id").alias("lead"), F.count("*").alias("texts"))
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
+        F.first("sketch").alias("sketch")), "distinct-sets")
+    groups = distinct.groupBy("n", "prefix").agg(
+        F.min("id").alias("lead"), F.count("*").alias("texts"), F.first("sketch").alias("sketch"))
     groups = stored(groups, "prefix-groups")
     members = stored(
-        distinct.join(groups.where("texts > 1"), ["n", "prefix"]).select("id", "lead")
-        .unionAll(groups.where("texts = 1").select(F.col("lead").alias("id"), "lead")), "group-members")
+        distinct.join(groups.where("texts > 1").drop("sketch"), ["n", "prefix"]).select("id", "lead", "n", "sketch")
+        .unionAll(groups.where("texts = 1").select(F.col("lead").alias("id"), "lead", "n", "sketch")), "group-members")
 
     by_shingle = Window.partitionBy("shingle")
     shared = stored(
@@ -164,21 +183,27 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = _verified(leaders.unionAll(to_lead), texts, words, percent)
 
     known = members.join(components(links), "id", "left").select(
-        "id", "lead", F.coalesce("component", "id").alias("component"))
+        "id", "lead", F.coalesce("component", "id").alias("component"), "n", "sketch")
     known = stored(known, "first-components")
-    spread = known.groupBy("lead").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    spread = known.groupBy("lead").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.when(F.count("*") == 1, F.first("sketch")).alias("sketch"))
     open_groups = stored(shared.drop("first").join(spread, "lead"), "open-groups")
     a, b = open_groups.alias("a"), open_groups.alias("b")
     joined_up = (F.col("a.low") == F.col("b.high")) & (F.col("a.high") == F.col("b.low"))
     group_pairs = (
         a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.lead") < F.col("b.lead")) & ~joined_up
-               & _sizes_fit(F.col("a.n"), F.col("b.n"), percent))
+               & _sizes_fit(F.col("a.n"), F.col("b.n"), percent)
+               & _sketches_fit(F.col("a.n"), F.col("b.n"), F.col("a.sketch"), F.col("b.sketch"), percent))
         .groupBy(F.col("a.lead").alias("one"), F.col("b.lead").alias("two"), F.col("a.n").alias("n"), F.col("b.n").alias("m"))
         .agg(F.count("*").alias("times")).where(_may_link(F.col("n"), F.col("m"), F.col("times"), percent)).select("one", "two")
         .unionAll(spread.where("low <> high").select(F.col("lead").alias("one"), F.col("lead").alias("two"))))
     rest = (
-        group_pairs.join(known.toDF("a", "one", "part"), "one").join(known.toDF("b", "two", "other_part"), "two")
-        .where("part <> other_part").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        group_pairs.join(known.toDF("a", "one", "part", "n", "sketch"), "one")
+        .join(known.toDF("b", "two", "other_part", "m", "other_sketch"), "two")
+        .where((F.col("part") != F.col("other_part"))
+               & _sketches_fit(F.col("n"), F.col("m"), F.col("sketch"), F.col("other_sketch"), percent))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     found = components(links.unionAll(_verified(rest, texts, words, percent)))
     by_content = stored(distinct.select("content", "id").join(found, "id", "left").select(
         "content", F.coalesce("component", "id").alias("component")), "components")
