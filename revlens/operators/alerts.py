@@ -44,7 +44,7 @@ def evaluate_alerts(summary: DataFrame, rules: DataFrame, by: Iterable[str] = ("
         F.col("id").alias("rule_id"), "owner_id", F.col("dataset_id").alias("_rule_dataset"), "metric",
         "threshold_type", "threshold_value", "webhook_url",
         F.coalesce(F.col("dataset_id"), F.lit(_ANY_DATASET)).alias("_scope"))
-    applied = scopes.join(F.broadcast(active), on="_scope")
+    applied = scopes.join(active, on="_scope")
     with_value = applied.join(long, on=[*by, "metric"], how="left")
     known = F.col("metric").isin(*metrics)
     value = F.when(known, F.col("value")).otherwise(F.lit(0.0))
@@ -73,6 +73,17 @@ def alert_outbox(fired: DataFrame, as_of, by: Iterable[str] = ("dataset_id",)) -
     return with_url.select("rule_id", *by, "webhook_url", "metric", "value", payload.alias("payload"))
 
 
+def write_outbox(messages: DataFrame, path: str, as_of) -> DataFrame:
+    """Add the messages of the evaluation at ``as_of`` to the outbox at
+    ``path`` and return them; repeating an evaluation replaces its messages."""
+    evaluation = F.lit(as_of).cast("timestamp_ntz")
+    key = F.coalesce(F.date_format(evaluation, "yyyyMMdd'T'HHmmssSSSSSS"), F.lit("none"))
+    (messages.withColumn("evaluation", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("evaluation").parquet(path))
+    written = messages.sparkSession.read.schema(messages.withColumn("evaluation", key).schema).parquet(path)
+    return written.where(F.col("evaluation") == key).drop("evaluation")
+
+
 def list_alert_rules(rules: DataFrame, owner_id: int | None = None) -> DataFrame:
     """An account's rules, newest first (``owner_id=None`` lists every
     account, numbered per account)."""

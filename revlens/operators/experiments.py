@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions import ratio
+from revlens.functions import clean_money, ratio
 
 # Two-sided critical z per confidence level.
 Z_CRITICAL = {0.90: 1.645, 0.95: 1.96, 0.99: 2.58}
@@ -50,3 +50,38 @@ def ab_test(exposures: DataFrame, confidence: float = 0.95, experiment: str = "e
     return out.select(
         "*", z.alias("z"), critical.alias("z_critical"),
         F.coalesce(F.abs(z) > critical, F.lit(False)).alias("is_significant"), uplift.alias("uplift"))
+
+
+def first_exposures(exposures: DataFrame) -> DataFrame:
+    """When each unit (dataset and user) first saw each variant of an experiment."""
+    return exposures.groupBy("experiment", "variant", "dataset_id", "user_id").agg(F.min("exposed_at").alias("start"))
+
+
+def experiment_revenue(exposures: DataFrame, activity: DataFrame, days: int = 30,
+                       units: DataFrame | None = None) -> DataFrame:
+    """Revenue per exposed user in the ``days`` after first exposure, each
+    variant against control by a z-test of means.
+
+    Give ``units`` (what ``first_exposures`` returns) as a stored table, so that
+    the join of a very active user can be split.
+    """
+    units = first_exposures(exposures) if units is None else units
+    money = activity.select("dataset_id", "user_id", "date", clean_money("revenue").alias("revenue")).where(
+        "revenue IS NOT NULL")
+    keys = ["experiment", "variant", "dataset_id", "user_id"]
+    earned = (money.join(units, on=["dataset_id", "user_id"])
+              .where((F.col("date") >= F.col("start")) & (F.col("date") < F.col("start") + F.make_dt_interval(F.lit(days))))
+              .groupBy(*keys).agg(F.sum("revenue").alias("revenue")))
+    amount = F.coalesce("revenue", F.lit(0.0))
+    arms = units.join(earned, on=keys, how="left").groupBy("experiment", "variant").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(amount).alias("mean"), F.var_pop(amount).alias("var"))
+    control = arms.where("variant = 'control'").select(
+        "experiment", F.col("n").alias("n_a"), F.col("mean").alias("mean_a"), F.col("var").alias("var_a"))
+    both = arms.where("variant <> 'control'").join(control, on="experiment", how="left")
+    change, error = F.col("mean") - F.col("mean_a"), F.sqrt(F.col("var_a") / F.col("n_a") + F.col("var") / F.col("n"))
+    z = F.when(error == 0, F.lit(0.0)).otherwise(F.try_divide(change, error))
+    uplift = F.when(F.col("mean_a") == 0, F.lit(0.0)).otherwise(F.try_divide(100 * change, F.col("mean_a")))
+    return both.select(
+        "experiment", "variant", F.coalesce("n_a", F.lit(0)).cast("bigint").alias("n_a"), "mean_a",
+        F.col("n").alias("n_b"), F.col("mean").alias("mean_b"), z.alias("z"),
+        F.coalesce(F.abs(z) > 1.96, F.lit(False)).alias("is_significant"), uplift.alias("uplift"))

@@ -104,8 +104,9 @@ def _group_text(c: Column, dtype: str) -> Column:
     if dtype in ("timestamp_ntz", "timestamp"):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     if dtype in ("double", "float"):
-        return F.when(c == F.floor(c), F.concat(c.cast("bigint").cast("string"), F.lit(".0"))).otherwise(
-            c.cast("string"))
+        # Text of large and small numbers has an exponent; a decimal of the same digits has none.
+        plain = F.regexp_replace(c.cast("string").try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+        return F.when(c.cast("string").contains("E"), F.coalesce(plain, c.cast("string"))).otherwise(c.cast("string"))
     return c.cast("string")
 
 
@@ -122,7 +123,7 @@ def spec_query(df: DataFrame, spec: Mapping[str, str], by: Iterable[str] = ("dat
     cols = [c for c in df.columns]
     group = spec.get("groupby")
     y = spec.get("y") or cols[1]
-    agg = (spec.get("aggregation") or "sum").lower()
+    agg = spec.get("aggregation") or "sum"
     if group not in cols:
         x = spec.get("x") or cols[0]
         return df.select(*by, F.col(x).alias("x"), F.col(y).alias("y"))

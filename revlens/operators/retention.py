@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import by_cols, month_index, month_label, percent, round_half_even, whole_days
@@ -131,3 +131,54 @@ def cohort_matrix(df: DataFrame, by: Iterable[str] = ("dataset_id",),
     wide = cohorts.groupBy(*by, "cohort").pivot("period", periods).agg(F.max("retention"))
     return wide.select(*by, "cohort",
                        *[F.coalesce(F.col(str(p)), F.lit(0.0)).alias(f"m{p}") for p in periods])
+
+
+def first_touches(df: DataFrame, by: Iterable[str] = ("dataset_id",)) -> DataFrame:
+    """Per user with dated rows: first-seen time and the channel of the
+    earliest row that has one (smallest ``event_id`` at equal times)."""
+    by = by_cols(by)
+    order = F.when(F.col("channel").isNotNull(), F.struct("date", "event_id"))
+    return df.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()).groupBy(*by, "user_id").agg(
+        F.min("date").alias("first_date"), F.min_by("channel", order).alias("channel"))
+
+
+def retention_by_channel(df: DataFrame, by: Iterable[str] = ("dataset_id",),
+                         days: Sequence[int] = RETENTION_DAYS, touches: DataFrame | None = None) -> DataFrame:
+    """Exact-day retention of the users that each channel brought first.
+
+    Users who never touched a channel are left out. Give ``touches`` (what
+    ``first_touches`` returns) as a stored table, so that the join of a very
+    active user can be split.
+    """
+    by = by_cols(by)
+    touches = first_touches(df, by) if touches is None else touches
+    users = touches.where(F.col("channel").isNotNull())
+    wanted = [int(d) for d in days]
+    rows = df.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()).select(*by, "user_id", "date")
+    active = (rows.join(users, on=[*by, "user_id"])
+              .select(*by, "channel", "user_id", whole_days("first_date", "date").alias("day"))
+              .where(F.col("day").isin(wanted)).distinct()
+              .groupBy(*by, "channel", "day").agg(F.count(F.lit(1)).alias("_active")))
+    grid = users.groupBy(*by, "channel").agg(F.count(F.lit(1)).alias("users")).withColumn(
+        "day", F.explode(F.array(*[F.lit(d).cast("bigint") for d in wanted])))
+    return grid.join(active, on=[*by, "channel", "day"], how="left").select(
+        *by, "channel", F.col("day").cast("int").alias("day"), "users",
+        round_half_even(percent(F.coalesce("_active", F.lit(0)), F.col("users")), 1).alias("retention"))
+
+
+def weekly_cohort_retention(df: DataFrame, by: Iterable[str] = ("dataset_id",)) -> DataFrame:
+    """Active users per cohort and age in weeks, Monday to Sunday.
+
+    A cohort is named by the Monday of its users' first week. Rows collapse to
+    one per user and week first, so the calendar bounds what a user holds.
+    """
+    by = by_cols(by)
+    weeks = df.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()).select(
+        *by, "user_id", F.date_sub(F.to_date("date"), F.weekday("date")).alias("_week")).distinct()
+    cells = (weeks.withColumn("cohort", F.min("_week").over(Window.partitionBy(*by, "user_id")))
+             .groupBy(*by, "cohort", (F.date_diff("_week", "cohort") / 7).cast("int").alias("period"))
+             .agg(F.count(F.lit(1)).alias("users")))
+    # Every user of a cohort is active in its first week.
+    size = F.max(F.when(F.col("period") == 0, F.col("users"))).over(Window.partitionBy(*by, "cohort"))
+    return cells.withColumn("size", size).withColumn(
+        "retention", round_half_even(percent(F.col("users"), F.col("size")), 1))

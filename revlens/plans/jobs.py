@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from revlens.operators import (
     alerts,
     anomalies,
+    attribution,
     breakdowns,
     channels,
+    customers,
     experiments,
     funnels,
     kpis,
@@ -28,7 +30,7 @@ from revlens.operators import (
     summary,
     trends,
 )
-from revlens.plans import materialize
+from revlens.plans import ingest, materialize
 from revlens.session import checkpoint_dir
 from revlens.sources import payloads, snapshots, uploads
 from revlens.sources.tables import read_activity, read_table
@@ -236,9 +238,13 @@ def coerce_dates(spark: SparkSession, base: str) -> DataFrame:
     return uploads.coerce_dates(read_table(spark, base, "upload_files"))
 
 
-def ingest_upload_files(spark: SparkSession, base: str) -> DataFrame:
-    """Activity rows of every accepted uploaded file."""
-    return uploads.ingest_upload_files(read_table(spark, base, "upload_files"))
+def ingest_upload_files(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Load all uploaded files into ``store`` (a new folder by default), with
+    quarantine and log; returns the rows of every accepted file there."""
+    store = store or _run_folder(spark, "uploads")
+    ingest.load_upload_files(read_table(spark, base, "upload_files"), store)
+    return ingest.loaded_rows(spark, store).where("kind = 'file'").select(
+        F.col("load_id").alias("file_id"), F.col("row_no").alias("line_no"), "dataset_id", *ingest.VALUE_COLUMNS)
 
 
 def upload_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -251,9 +257,19 @@ def upload_kpis(spark: SparkSession, base: str) -> DataFrame:
     return uploads.upload_kpis(read_table(spark, base, "upload_files"))
 
 
-def ingest_json_payloads(spark: SparkSession, base: str) -> DataFrame:
-    """Activity rows of every accepted JSON payload."""
-    return payloads.ingest_json_payloads(read_table(spark, base, "payloads"))
+def ingest_json_payloads(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Load all JSON payloads into ``store`` (a new folder by default), with
+    quarantine and log; returns the rows of every accepted payload there."""
+    store = store or _run_folder(spark, "payloads")
+    ingest.load_payloads(read_table(spark, base, "payloads"), store)
+    return ingest.loaded_rows(spark, store).where("kind = 'payload'").select(
+        F.col("load_id").alias("payload_id"), F.col("row_no").alias("row_index"), "dataset_id", *ingest.VALUE_COLUMNS)
+
+
+def load_datasets(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Bring every dataset to its current state from all uploads and payloads."""
+    return ingest.load_datasets(read_table(spark, base, "upload_files"), read_table(spark, base, "payloads"),
+                                store or _run_folder(spark, "datasets"))
 
 
 def payload_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -261,11 +277,13 @@ def payload_rejects(spark: SparkSession, base: str) -> DataFrame:
     return payloads.payload_rejects(read_table(spark, base, "payloads"))
 
 
-def ingest_audit(spark: SparkSession, base: str) -> DataFrame:
-    """One ingest-log row per accepted file or payload."""
-    files = uploads.upload_audit(read_table(spark, base, "upload_files"))
-    posted = payloads.payload_audit(read_table(spark, base, "payloads"))
-    return files.unionByName(posted)
+def ingest_audit(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Load all files and payloads into ``store`` (a new folder by default);
+    returns its log, one row per accepted load."""
+    store = store or _run_folder(spark, "audit")
+    ingest.load_upload_files(read_table(spark, base, "upload_files"), store)
+    ingest.load_payloads(read_table(spark, base, "payloads"), store)
+    return spark.read.parquet(f"{store}/ingest_log").drop("kind", "batch")
 
 
 def append_events(spark: SparkSession, base: str) -> DataFrame:
@@ -304,6 +322,36 @@ def write_snapshot(spark: SparkSession, base: str) -> DataFrame:
                                      _latest_arrival(spark, base))
 
 
+# --- customers and credit ----------------------------------------------------
+
+
+def activity_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Activity rows without re-sent copies."""
+    return customers.without_copies(read_activity(spark, base))
+
+
+def revenue_waterfall(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly revenue change by new, returning, growing, shrinking and lost customers."""
+    return customers.revenue_waterfall(read_activity(spark, base))
+
+
+def channel_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Order revenue credited to channels by first touch and over all touches."""
+    return attribution.channel_attribution(read_activity(spark, base))
+
+
+def retention_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Exact-day retention of the users that each channel brought first."""
+    work_dir(spark)
+    activity = read_activity(spark, base)
+    return retention.retention_by_channel(activity, touches=retention.first_touches(activity).checkpoint())
+
+
+def weekly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Cohort retention by Monday week of first activity."""
+    return retention.weekly_cohort_retention(read_activity(spark, base))
+
+
 # --- experiments, alerts and reports -------------------------------------
 
 
@@ -312,16 +360,26 @@ def ab_test(spark: SparkSession, base: str) -> DataFrame:
     return experiments.ab_test(read_table(spark, base, "exposures"))
 
 
+def experiment_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per exposed user in the 30 days after exposure, against control."""
+    work_dir(spark)
+    exposures = read_table(spark, base, "exposures")
+    return experiments.experiment_revenue(exposures, read_activity(spark, base),
+                                          units=experiments.first_exposures(exposures).checkpoint())
+
+
 def evaluate_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Active alert rules that fire against each dataset's KPIs."""
     summary_df = summary.metrics_summary(read_activity(spark, base))
     return alerts.evaluate_alerts(summary_df, read_table(spark, base, "alert_rules"))
 
 
-def alert_outbox(spark: SparkSession, base: str) -> DataFrame:
-    """Webhook messages of the fired rules, as of the latest arrival."""
-    fired = evaluate_alerts(spark, base)
-    return alerts.alert_outbox(fired, _latest_arrival(spark, base))
+def alert_outbox(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Write webhook messages of the fired rules, as of the latest arrival, to
+    the outbox at ``store`` (a new folder by default); returns them."""
+    as_of = _latest_arrival(spark, base)
+    messages = alerts.alert_outbox(evaluate_alerts(spark, base), as_of)
+    return alerts.write_outbox(messages, store or _run_folder(spark, "outbox"), as_of)
 
 
 def list_alert_rules(spark: SparkSession, base: str) -> DataFrame:

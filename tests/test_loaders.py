@@ -1,17 +1,18 @@
-"""Persisting uploads and payloads: latest load wins per dataset, other
-datasets stay, quarantine and log take each load once across reruns."""
+"""Persisting uploads and payloads: the latest load of a dataset counts, in any
+order of arrival, and quarantine and log take each load once."""
 
 import os
 
-from pyspark.sql import functions as F
-
-from revlens.plans import ingest
+from revlens.plans import ingest, jobs
 from revlens.sources import payloads, uploads
 
 
+def table(spark, name):
+    return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", f"{name}.parquet"))
+
+
 def test_upload_loader_is_rerun_safe(spark, scratch):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    files = spark.read.parquet(os.path.join(base, "upload_files.parquet"))
+    files = table(spark, "upload_files")
     ingest.load_upload_files(files, scratch)
     ingest.load_upload_files(files, scratch)
     log = spark.read.parquet(os.path.join(scratch, "ingest_log"))
@@ -19,27 +20,45 @@ def test_upload_loader_is_rerun_safe(spark, scratch):
     assert log.groupBy("source_type", "load_id").count().where("count > 1").count() == 0
     rejects = spark.read.parquet(os.path.join(scratch, "rejects"))
     assert rejects.count() == uploads.upload_rejects(files).count()
-    stored = spark.read.parquet(os.path.join(scratch, "activity"))
-    per_dataset = {r.dataset_id: r.loads for r in stored.groupBy("dataset_id").agg(
-        F.countDistinct("load_id").alias("loads")).collect()}
-    assert set(per_dataset.values()) == {1}
-    latest = {r.dataset_id: r.load_id for r in log.groupBy("dataset_id").agg(
-        F.max_by("load_id", "upload_date").alias("load_id"))
-        .collect()}
-    got = {r.dataset_id: r.load_id for r in stored.select("dataset_id", "load_id").distinct().collect()}
-    assert got == latest
+    assert ingest.loaded_rows(spark, scratch).count() == uploads.ingest_upload_files(files).count()
+    latest = {}
+    for row in sorted(log.collect(), key=lambda r: (r.upload_date, r.load_id)):
+        latest[row.dataset_id] = row
+    stored = ingest.current_rows(spark, scratch).groupBy("dataset_id", "load_id").count().collect()
+    assert {r.dataset_id: (r.load_id, r["count"]) for r in stored} == {
+        d: (r.load_id, r.rows) for d, r in latest.items() if r.rows}
 
 
 def test_payload_loader_replaces_only_its_datasets(spark, scratch):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    bodies = spark.read.parquet(os.path.join(base, "payloads.parquet"))
+    bodies = table(spark, "payloads")
     first = bodies.where("dataset_id = 'ds_0001'")
     rest = bodies.where("dataset_id <> 'ds_0001'")
     ingest.load_payloads(first, scratch)
-    before = spark.read.parquet(os.path.join(scratch, "activity")).where("dataset_id = 'ds_0001'").count()
+    before = ingest.current_rows(spark, scratch).where("dataset_id = 'ds_0001'").count()
     ingest.load_payloads(rest, scratch)
     ingest.load_payloads(rest, scratch)
-    stored = spark.read.parquet(os.path.join(scratch, "activity"))
-    assert stored.where("dataset_id = 'ds_0001'").count() == before
+    assert ingest.current_rows(spark, scratch).where("dataset_id = 'ds_0001'").count() == before
     log = spark.read.parquet(os.path.join(scratch, "ingest_log"))
     assert log.count() == payloads.payload_audit(bodies).count()
+
+
+def test_latest_load_wins_whatever_the_order(spark, scratch):
+    def post(payload_id, dataset, day, body):
+        ingest.load_payloads(spark.createDataFrame(
+            [(payload_id, dataset, body)], "payload_id bigint, dataset_id string, body string").selectExpr(
+                "*", f"TIMESTAMP_NTZ '2026-01-{day:02} 00:00:00' AS received_at"), scratch)
+        return {(r.dataset_id, r.load_id, r.user_id) for r in ingest.current_rows(spark, scratch).collect()}
+
+    # Bodies made up for this test.
+    assert post(2, "a", 5, '[{"user_id": "new"}]') == {("a", 2, "new")}
+    assert post(1, "a", 4, '[{"user_id": "late arrival"}]') == {("a", 2, "new")}
+    assert post(3, "b", 1, '[{"user_id": "other"}]') == {("a", 2, "new"), ("b", 3, "other")}
+    assert post(4, "a", 6, "[]") == {("b", 3, "other")}
+    assert post(2, "a", 5, '[{"user_id": "new"}]') == {("b", 3, "other")}
+
+
+def test_outbox_keeps_each_evaluation_once(spark, scratch):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    first = jobs.alert_outbox(spark, base, scratch).count()
+    assert first and jobs.alert_outbox(spark, base, scratch).count() == first
+    assert spark.read.parquet(scratch).count() == first
