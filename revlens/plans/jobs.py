@@ -501,7 +501,7 @@ def live_refresh(spark: SparkSession, base: str) -> DataFrame:
     run = _run_folder(spark, "live_refresh")
     live.live_refresh(_activity_stream(spark, base), f"{run}/store", f"{run}/checkpoint", feed=False,
                       as_of=_latest_arrival(spark, base)).awaitTermination()
-    return spark.read.parquet(f"{run}/store/results/metrics_summary")
+    return materialize.read_results(spark, f"{run}/store/results", "metrics_summary")
 
 
 def metrics_feed(spark: SparkSession, base: str) -> DataFrame:

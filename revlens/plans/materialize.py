@@ -2,21 +2,24 @@
 
 Result tables are partitioned by dataset and written with dynamic partition
 overwrite: recomputing some datasets replaces exactly their partitions and
-leaves every other dataset's results as they were. The rollups several
+leaves every other dataset's results as they were. A table that has no rows for
+a dataset any more writes no partition, so rows carry the run that wrote them and
+``read_results`` returns those of each dataset's latest run only. The rollups several
 tables share (per-user totals, channel table, monthly trend) are persisted
 for the duration of one run, so each is computed once, not once per table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions import by_cols
-from revlens.operators import breakdowns, channels, funnels, kpis, retention, summary, trends
+from revlens.operators import anomalies, breakdowns, channels, funnels, kpis, retention, segments, summary, trends
 from revlens.operators.rollups import user_rollup
 
 
@@ -42,9 +45,23 @@ def result_tables(df: DataFrame, by: list[str], rollup: DataFrame, channel_table
         "retention_curve": lambda: retention.retention_curve(df, by),
         "cohort_retention": lambda: retention.cohort_retention(df, by),
         "ltv_curve": lambda: kpis.ltv_curve(df, by, rollup=rollup),
+        "rfm_segments": lambda: segments.rfm_segments(df, by),
+        "revenue_anomalies": lambda: anomalies.revenue_anomalies(df, by),
     }
 
 
+def _replace(table: DataFrame, path: str, by: list[str]) -> None:
+    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
+def read_results(spark: SparkSession, path: str, name: str, by: Iterable[str] = ("dataset_id",)) -> DataFrame:
+    """Result table ``name`` under ``path`` as of every key's latest run."""
+    by = by_cols(by)
+    path = path.rstrip("/")
+    runs = spark.read.parquet(f"{path}/latest_runs")
+    return spark.read.parquet(f"{path}/{name}").join(runs, on=[*by, "run"], how="left_semi").drop("run")
+
+
 def materialize_results(df: DataFrame, path: str, by: Iterable[str] = ("dataset_id",),
                         tables: Iterable[str] | None = None) -> DataFrame:
     """Compute the result tables of every ``by`` key in ``df`` and write each
@@ -53,7 +70,7 @@ def materialize_results(df: DataFrame, path: str, by: Iterable[str] = ("dataset_
     Returns one row per table and key with the rows written.
     """
     by = by_cols(by)
-    path = path.rstrip("/")
+    path, run = path.rstrip("/"), uuid.uuid4().hex
     rollup = user_rollup(df, by).persist(StorageLevel.MEMORY_AND_DISK)
     channel_table = channels.channel_economics(df, by).persist(StorageLevel.MEMORY_AND_DISK)
     trend = trends.monthly_trend(df, by).persist(StorageLevel.MEMORY_AND_DISK)
@@ -61,14 +78,14 @@ def materialize_results(df: DataFrame, path: str, by: Iterable[str] = ("dataset_
         builders = result_tables(df, by, rollup, channel_table, trend)
         names = list(builders) if tables is None else list(tables)
         for name in names:
-            (builders[name]().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*by).parquet(f"{path}/{name}"))
+            _replace(builders[name]().withColumn("run", F.lit(run)), f"{path}/{name}", by)
+        _replace(df.select(*by).distinct().withColumn("run", F.lit(run)), f"{path}/latest_runs", by)
     finally:
         for cached in (rollup, channel_table, trend):
             cached.unpersist()
     spark = df.sparkSession
     keys = df.select(*by).distinct()
-    counts = [spark.read.parquet(f"{path}/{name}").join(keys, on=by, how="left_semi")
+    counts = [read_results(spark, path, name, by).join(keys, on=by, how="left_semi")
               .groupBy(*by).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), *by, "rows")
               for name in names]
     out = counts[0]

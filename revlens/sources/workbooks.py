@@ -14,6 +14,8 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from datetime import datetime, timedelta
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -56,6 +58,10 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
         for item in ElementTree.fromstring(book.read("xl/sharedStrings.xml")).findall("m:si", _NS):
             shared.append("".join(t.text or "" for t in item.iter(f"{{{_NS['m']}}}t")))
     sheet = ElementTree.fromstring(book.read(_first_sheet_path(book)))
+    dates = _date_styles(book)
+    settings = ElementTree.fromstring(book.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    first_day = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
     rows: list[list[str | None]] = []
     for row in sheet.findall("m:sheetData/m:row", _NS):
         cells: dict[int, str | None] = {}
@@ -68,12 +74,37 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
                 text = "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
             else:
                 text = value.text if value is not None else None
+                if text and kind in (None, "n"):
+                    text = _number_text(text, int(cell.get("s", 0)) in dates, first_day)
             cells[_column_index(cell.get("r"))] = text
         width = max(cells) + 1 if cells else 0
         rows.append([cells.get(i) for i in range(width)])
     return rows
 
 
+def _date_styles(book: zipfile.ZipFile) -> set[int]:
+    """Numbers of the cell styles that show a number as a date or time."""
+    if "xl/styles.xml" not in book.namelist():
+        return set()
+    styles = ElementTree.fromstring(book.read("xl/styles.xml"))
+    dates = {*range(14, 23), *range(45, 48)}  # built-in date and time formats
+    for fmt in styles.findall("m:numFmts/m:numFmt", _NS):
+        code = re.sub(r'"[^"]*"|\\.|\[(?![hms]+\])[^\]]*\]', "", fmt.get("formatCode").lower())
+        if re.search("[ymdhs]", code.replace("general", "")):
+            dates.add(int(fmt.get("numFmtId")))
+    return {i for i, xf in enumerate(styles.findall("m:cellXfs/m:xf", _NS)) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _number_text(value: str, is_date: bool, first_day: datetime) -> str:
+    """A number cell as a timestamp or as decimal text without exponent."""
+    if is_date:
+        # Serial 60 is a day that never was, so earlier days of that calendar lie one later.
+        days = float(value) + (first_day.year == 1899 and float(value) < 60)
+        moment = first_day + timedelta(seconds=round(days * 86400))
+        return moment.strftime("%Y-%m-%d %H:%M:%S")
+    return format(Decimal(value), "f") if "e" in value.lower() else value
+
+
 def _csv_field(text: str | None) -> str:
     if text is None:
         return ""
