@@ -84,8 +84,7 @@ def materialize_results(df: DataFrame, path: str, by: Iterable[str] = ("dataset_
         for cached in (rollup, channel_table, trend):
             cached.unpersist()
     spark = df.sparkSession
-    keys = df.select(*by).distinct()
-    counts = [read_results(spark, path, name, by).join(keys, on=by, how="left_semi")
+    counts = [spark.read.parquet(f"{path}/{name}").where(F.col("run") == run)
               .groupBy(*by).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), *by, "rows")
               for name in names]
     out = counts[0]
