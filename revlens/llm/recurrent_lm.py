@@ -310,6 +310,8 @@ def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 24, rounds:
             for batch in batches:
                 for text, closed in zip(batch.column(0), batch.column(1).to_pylist()):
                     symbols = vocabulary.read(text.as_py())[1]
+                    if not (closed or len(symbols)):  # a span of white space
+                        continue
                     held.append(np.append(symbols, END) if closed else symbols)
                     size += len(held[-1])
                     if size >= 1 << 17:

@@ -67,6 +67,13 @@ def test_scores_learn_order_and_base_matches_counts(spark):
     assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
 
 
+def test_training_spans_without_words(spark):
+    rows = [(i, "a" + " " * 400 + "b") for i in range(40)]
+    texts = documents(spark, rows).selectExpr("doc_id AS id", "text")
+    weights = lm.train(texts, lm.learn_vocabulary(texts), share=0.01, least_words=1)
+    assert all(np.isfinite(x).all() for x in weights.values())
+
+
 def test_empty_table(spark):
     assert lm.score_documents(documents(spark, []), F.lit(True)).count() == 0
     assert lm.score_documents(documents(spark, [(1, "a b")]), F.lit(False)).first().n_known == 0
