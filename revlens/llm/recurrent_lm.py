@@ -14,6 +14,7 @@ in proportion to the smoothed counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -137,12 +138,12 @@ def _advance(w: Weights, symbols: np.ndarray, state: np.ndarray, keep: list | No
     Where ``starts`` is set, a new text begins with an empty state.
     """
     hidden = state.shape[1]
-    drive = (w["embed"] @ w["inner"] + w["gate_bias"])[symbols] if symbols.size > len(w["embed"]) else w["embed"][symbols] @ w["inner"] + w["gate_bias"]
+    drive = w["embed"] @ w["inner"] + w["gate_bias"]
     states = np.empty((symbols.shape[1], *state.shape), np.float32)
     for t in range(symbols.shape[1]):
         if starts is not None and starts[:, t].any():
             state = np.where(starts[:, t, None], np.float32(0), state)
-        x, h = drive[:, t], state @ w["outer"]
+        x, h = drive[symbols[:, t]], state @ w["outer"]
         gates = _squash(x[:, :2 * hidden] + h[:, :2 * hidden])
         update, reset = gates[:, :hidden], gates[:, hidden:]
         fresh = np.tanh(x[:, 2 * hidden:] + reset * h[:, 2 * hidden:])
@@ -158,6 +159,13 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
+def _log_chosen(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log-softmax of one chosen column in each row."""
+    logits -= logits.max(axis=1, keepdims=True)
+    own = logits[np.arange(len(chosen)), chosen]
+    return own - np.log(np.exp(logits, out=logits).sum(axis=1))
+
+
 def _by_class(symbols: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """The rows whose symbol is in each class that occurs."""
     group = symbols // width
@@ -168,12 +176,18 @@ def _by_class(symbols: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray
 
 
 def _log_probability(w: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural log-probability of each target after its state."""
-    width = w["word_bias"].shape[1]
-    found = _log_softmax(states @ w["to_class"] + w["class_bias"])[np.arange(len(targets)), targets // width]
+    """Natural log-probability of each target after its state.
+
+    Rows are taken in parts that fit the processor's cache.
+    """
+    width, part = w["word_bias"].shape[1], 2048
+    found = np.concatenate([
+        _log_chosen(states[at:at + part] @ w["to_class"] + w["class_bias"], targets[at:at + part] // width)
+        for at in range(0, len(targets), part)])
     for group, rows in _by_class(targets, width):
-        own = _log_softmax(states[rows] @ w["to_word"][group] + w["word_bias"][group])
-        found[rows] += own[np.arange(len(rows)), targets[rows] % width]
+        for at in range(0, len(rows), part):
+            own = rows[at:at + part]
+            found[own] += _log_chosen(states[own] @ w["to_word"][group] + w["word_bias"][group], targets[own] % width)
     return found
 
 
@@ -229,10 +243,10 @@ class Trainer:
             part = lanes[:, at:at + window + 1]
             grad, state = _gradients(self.weights, part[:, :-1], part[:, 1:], state)
             self.steps += 1
+            size = self.rate * math.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps)
             for k, g in grad.items():
                 self.mean[k] += 0.1 * (g - self.mean[k])
                 self.square[k] += 0.01 * (g * g - self.square[k])
-                size = self.rate * np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps)
                 self.weights[k] -= size * self.mean[k] / (np.sqrt(self.square[k]) + 1e-8)
 
 
@@ -342,24 +356,22 @@ def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 24, rounds:
     return weights
 
 
-def _rare_words(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per document, over words that ``vocabulary`` doesn't hold: ``known`` ones and the sum of log10(count + 1).
+def _rare_words(scored: DataFrame) -> DataFrame:
+    """Per document, over its ``rare`` words: ``known`` ones and the sum of log10(count + 1).
 
-    All places of such a word go to one task, which counts those in training
-    texts. A word has few places, as frequent ones are held.
+    ``rare`` has the hashes of words that the vocabulary doesn't hold; the lowest bit
+    says whether a training text has them. All places of such a word go to one
+    task, which counts those in training texts. A word has few places, as
+    frequent ones are held.
     """
-    owners = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owners = 4 * int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2048):
-                docs, keys = [], []
-                for doc, text, learnt in zip(*[c.to_pylist() for c in batch.slice(at, 2048).columns]):
-                    words, _, counts = vocabulary.read(text)
-                    words = words[counts < 0]
-                    keys.append(words & ~np.uint64(1) | np.uint64(learnt))
-                    docs.append(np.full(len(words), doc, np.int64))
-                doc, key = np.concatenate(docs), np.concatenate(keys)
+                ids, rare = batch.slice(at, 2048).columns
+                keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in rare]
+                doc, key = np.repeat(ids.to_numpy(), [len(k) for k in keys]), np.concatenate(keys)
                 yield from messages(doc, key, ((key >> np.uint64(33)) % np.uint64(owners)).astype(np.int64))
 
     def look_up(group: pa.Table) -> pa.Table:
@@ -369,7 +381,7 @@ def _rare_words(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids, own = np.unique(doc, return_inverse=True)
         return pa.table({"id": ids, "known": np.bincount(own, count > 0).astype(np.int64), "logs": np.bincount(own, np.log10(count + 1))})
 
-    return (texts.select("id", "text", "learnt").mapInArrow(send, MESSAGE).groupBy("owner")
+    return (scored.select("id", "rare").mapInArrow(send, MESSAGE).groupBy("owner")
             .applyInArrow(look_up, "id bigint, known bigint, logs double")
             .groupBy("id").agg(F.sum("known").alias("known"), F.sum("logs").alias("logs")))
 
@@ -393,28 +405,28 @@ def score_documents(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
 
         def flush() -> pa.RecordBatch:
             by_model = _score_texts(weights, closed)
-            columns = [np.array(x) for x in zip(*sums)]
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *map(pa.array, columns), pa.array(by_model)],
-                                              ["id", "tokens", "known", "without", "logs", "rare_logs", "model"])
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *map(pa.array, zip(*sums)), pa.array(by_model)],
+                                              ["id", "tokens", "known", "without", "logs", "rare_logs", "rare", "model"])
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                _, symbols, counts = vocabulary.read(text.as_py())
+            for doc, text, learnt in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                words, symbols, counts = vocabulary.read(text.as_py())
+                rare = words[counts < 0] & ~np.uint64(1) | np.uint64(learnt)
                 logs = np.log10(np.maximum(counts, 0) + 1)
                 ids.append(doc)
                 closed.append(np.append(symbols, END))
                 sums.append((len(symbols) + 1, int((counts > 0).sum()) + (vocabulary.ends > 0), int((symbols == RARE).sum()),
-                             float(logs.sum() + np.log10(vocabulary.ends + 1)), float(logs[symbols == RARE].sum())))
+                             float(logs.sum() + np.log10(vocabulary.ends + 1)), float(logs[symbols == RARE].sum()), rare.tobytes()))
                 if len(closed) >= 4096:
                     yield flush()
                     ids, closed, sums = [], [], []
         if ids:
             yield flush()
 
-    scored = texts.select("id", "text").mapInArrow(
-        score, "id bigint, tokens bigint, known bigint, without bigint, logs double, rare_logs double, model double")
+    scored = stored(texts.select("id", "text", "learnt").mapInArrow(
+        score, "id bigint, tokens bigint, known bigint, without bigint, logs double, rare_logs double, rare binary, model double"), "text-scores")
     rare = F.coalesce(F.col("r.logs"), F.lit(0.0))
-    return scored.alias("s").join(_rare_words(texts, vocabulary).alias("r"), "id", "left").select(
+    return scored.alias("s").join(_rare_words(scored).alias("r"), "id", "left").select(
         F.col("id").alias(id_col), F.col("tokens").alias("n_tokens"), (F.col("s.known") + F.coalesce("r.known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.total).cast("bigint").alias("train_tokens"),
         (F.col("s.logs") + rare - F.col("tokens") * float(vocabulary.log_all)).alias("base_score"),
