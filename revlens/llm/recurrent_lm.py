@@ -303,16 +303,14 @@ def learn_vocabulary(training: DataFrame, symbols: int = 2048, share: float = 1e
                       int(words) + ends, distinct + (ends > 0), symbols)
 
 
-def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 24, rounds: int = 3, share: float = 1 / 16,
-          least_words: int = 2_000_000, window: int = 32, rate: float = 0.01) -> Weights:
-    """Train on a span of every training text, in rounds that average all tasks' weights.
+def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 24, rounds: int = 3, window: int = 32,
+          rate: float = 0.01) -> Weights:
+    """Train on all training texts, in rounds that average all tasks' weights.
 
-    A round reads ``share`` of each text, but more if the corpus has fewer than
-    ``least_words`` in that; a hash sets where the span begins, anew in each round.
-    Sums of weights meet in 16 groups before the driver averages them.
+    Every round reads every text whole, with its end. Sums of weights meet in 16
+    groups before the driver averages them.
     """
     weights = Weights.new(vocabulary, hidden)
-    part = min(1.0, max(share, least_words / max(1, vocabulary.total)))
     shapes = {k: v.shape for k, v in weights.items()}
 
     def flat(w: Weights) -> np.ndarray:
@@ -322,11 +320,8 @@ def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 24, rounds:
         def learn(batches: Iterator[pa.RecordBatch], start: Weights = weights, number: int = number) -> Iterator[pa.RecordBatch]:
             trainer, held, size, seen = Trainer(start, rate / (1 + number)), [], 0, 0
             for batch in batches:
-                for text, closed in zip(batch.column(0), batch.column(1).to_pylist()):
-                    symbols = vocabulary.read(text.as_py())[1]
-                    if not (closed or len(symbols)):  # a span of white space
-                        continue
-                    held.append(np.append(symbols, END) if closed else symbols)
+                for text in batch.column(0):
+                    held.append(np.append(vocabulary.read(text.as_py())[1], END))
                     size += len(held[-1])
                     if size >= 1 << 17:
                         trainer.learn(_lanes(held, 64)[0], window)
@@ -343,10 +338,7 @@ def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 24, rounds:
             total = sum(np.frombuffer(x.as_py(), "<f4").astype(np.float64) for x in group["sums"])
             return pa.table({"words": [sum(group["words"].to_pylist())], "sums": pa.array([total.tobytes()], pa.binary())})
 
-        size = F.ceil(F.char_length("text") * part).cast("int")
-        start = F.floor((F.xxhash64("id", F.lit(number)) / F.lit(2.0 ** 64) + 0.5) * (F.char_length("text") - size + 1)).cast("int")
-        spans = training.where("text IS NOT NULL").select(F.substring("text", start + 1, size), start + size == F.char_length("text"))
-        sums = (spans.toDF("text", "closed").mapInArrow(learn, "meet int, words bigint, sums binary")
+        sums = (training.select("text").mapInArrow(learn, "meet int, words bigint, sums binary")
                 .groupBy("meet").applyInArrow(add, "words bigint, sums binary").collect())
         if not sums:
             break

@@ -67,13 +67,22 @@ def test_scores_learn_order_and_base_matches_counts(spark):
     assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
 
 
-def test_training_spans_without_words(spark):
-    rows = [(i, "a" + " " * 400 + "b") for i in range(40)]
+def test_training_texts_without_words(spark):
+    rows = [(i, ["a" + " " * 400 + "b", " " * 400, "", None][i % 4]) for i in range(40)]
     texts = documents(spark, rows).selectExpr("doc_id AS id", "text")
-    weights = lm.train(texts, lm.learn_vocabulary(texts), share=0.01, least_words=1)
+    weights = lm.train(texts, lm.learn_vocabulary(texts))
     assert all(np.isfinite(x).all() for x in weights.values())
 
 
+def test_large_corpora_are_learnt_whole_like_small_ones(spark):
+    texts = documents(spark, [(i, "a b c d " * 40) for i in range(20)]).selectExpr("doc_id AS id", "text")
+    vocabulary = lm.learn_vocabulary(texts)
+    small = lm.train(texts, vocabulary)
+    vocabulary.total = 10 ** 9  # as if the corpus were large
+    large = lm.train(texts, vocabulary)
+    assert all(np.allclose(small[k], large[k], atol=1e-5) for k in small)
+
+
 def test_empty_table(spark):
     assert lm.score_documents(documents(spark, []), F.lit(True)).count() == 0
     assert lm.score_documents(documents(spark, [(1, "a b")]), F.lit(False)).first().n_known == 0
