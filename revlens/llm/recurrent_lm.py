@@ -131,18 +131,17 @@ def _squash(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _advance(w: Weights, symbols: np.ndarray, state: np.ndarray, keep: list | None = None,
-             starts: np.ndarray | None = None) -> np.ndarray:
+def _advance(w: Weights, symbols: np.ndarray, state: np.ndarray, keep: list | None = None) -> np.ndarray:
     """States after each column of ``symbols``; ``keep`` collects what the backward pass needs.
 
-    Where ``starts`` is set, a new text begins with an empty state.
+    END empties the state before it is read, so nothing of a text reaches the next.
     """
     hidden = state.shape[1]
     drive = w["embed"] @ w["inner"] + w["gate_bias"]
     states = np.empty((symbols.shape[1], *state.shape), np.float32)
     for t in range(symbols.shape[1]):
-        if starts is not None and starts[:, t].any():
-            state = np.where(starts[:, t, None], np.float32(0), state)
+        if (ended := symbols[:, t] == END).any():
+            state = np.where(ended[:, None], np.float32(0), state)
         x, h = drive[symbols[:, t]], state @ w["outer"]
         gates = _squash(x[:, :2 * hidden] + h[:, :2 * hidden])
         update, reset = gates[:, :hidden], gates[:, hidden:]
@@ -224,6 +223,7 @@ def _gradients(w: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.nd
         grad["gate_bias"] += d_drive.sum(axis=0)
         np.add.at(grad["embed"], inputs[:, t], d_drive @ w["inner"].T)
         carried = delta * (1 - update) + d_outer @ w["outer"].T
+        carried[inputs[:, t] == END] = 0
     return grad, states[-1]
 
 
@@ -250,32 +250,44 @@ class Trainer:
                 self.weights[k] -= size * self.mean[k] / (np.sqrt(self.square[k]) + 1e-8)
 
 
-def _lanes(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
+def _parts(texts: list[np.ndarray], parts: int) -> np.ndarray:
+    """String closed texts together and cut them into equal parts, between words.
+
+    Every word is to be predicted from the one before it, or from END if it is a
+    text's first; some parts overlap by one word so that all are equally long.
+    """
+    line = np.concatenate([[END], *texts])
+    words = len(line) - 1
+    length = -(-words // parts)
+    first = np.arange(parts) * (words - length) // max(1, parts - 1)
+    return line[first[:, None] + np.arange(length + 1)]
+
+
+def _lanes(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """Lay closed texts side by side in lanes of about equal length.
 
-    Returns the symbols of each lane, marks where a text starts, and each text's
-    lane and start. Lanes begin with END, which stands before every first word.
+    Returns the symbols of each lane, and each text's lane and start. Lanes begin
+    with END, which stands before every first word.
     """
     ends, places = np.ones(min(lanes, max(1, len(texts))), np.int64), [(0, 0)] * len(texts)
     for i in np.argsort([-len(t) for t in texts], kind="stable").tolist():
         lane = int(np.argmin(ends))
         places[i] = lane, int(ends[lane])
         ends[lane] += len(texts[i])
-    symbols, starts = np.full((len(ends), ends.max()), END, np.int64), np.zeros((len(ends), ends.max()), bool)
+    symbols = np.full((len(ends), ends.max()), END, np.int64)
     for (lane, at), text in zip(places, texts):
         symbols[lane, at:at + len(text)] = text
-        starts[lane, at] = True
-    return symbols, starts, places
+    return symbols, places
 
 
 def _score_texts(w: Weights, texts: list[np.ndarray], lanes: int = 256, window: int = 128) -> np.ndarray:
     """Log10-probability of every closed text, each read from an empty state."""
-    symbols, starts, places = _lanes(texts, lanes)
+    symbols, places = _lanes(texts, lanes)
     state = np.zeros((len(symbols), w["outer"].shape[0]), np.float32)
     found = np.zeros(symbols.shape)
     for at in range(0, symbols.shape[1] - 1, window):
         part = symbols[:, at:at + window + 1]
-        states = _advance(w, part[:, :-1], state, starts=starts[:, at + 1:at + part.shape[1]])
+        states = _advance(w, part[:, :-1], state)
         state = states[-1]
         log = _log_probability(w, states.reshape(-1, states.shape[2]), part[:, 1:].T.reshape(-1))
         found[:, at + 1:at + part.shape[1]] = log.reshape(len(states), -1).T
@@ -324,10 +336,10 @@ def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 24, rounds:
                     held.append(np.append(vocabulary.read(text.as_py())[1], END))
                     size += len(held[-1])
                     if size >= 1 << 17:
-                        trainer.learn(_lanes(held, 64)[0], window)
+                        trainer.learn(_parts(held, 64), window)
                         held, size, seen = [], 0, seen + size
-            if size:  # fewer lanes for little text, so that it still gives some steps
-                trainer.learn(_lanes(held, min(64, 1 + size // (16 * window)))[0], window)
+            if size:  # fewer parts for little text, so that it still gives some steps
+                trainer.learn(_parts(held, min(64, 1 + size // (16 * window))), window)
             if seen + size:
                 total = (flat(trainer.weights) * np.float32(seen + size)).astype("<f4")
                 yield pa.RecordBatch.from_arrays(

@@ -47,6 +47,24 @@ def test_gradients_match_differences():
         assert grad[name][at] == pytest.approx((high - low) / (2 * step), abs=2e-4), name
 
 
+def test_texts_begin_with_an_empty_state():
+    _, w = small_model()
+    after_another, alone = np.array([[3, 5, lm.END, 4]]), np.array([[lm.END, 4]])
+    assert np.allclose(lm._advance(w, after_another, np.ones((1, 5)))[-1], lm._advance(w, alone, np.zeros((1, 5)))[-1])
+
+
+def test_training_holds_every_word_and_end_in_its_place():
+    rng = np.random.default_rng(4)
+    for parts in (1, 2, 7, 64):
+        texts = [np.append(rng.integers(2, 10 ** 9, n), lm.END) for n in (0, 1, 900, *rng.integers(0, 90, 30))]
+        line = [lm.END, *np.concatenate(texts).tolist()]
+        wanted = Counter(zip(line, line[1:]))
+        cut = lm._parts(texts, parts)
+        found = Counter(pair for row in cut.tolist() for pair in zip(row, row[1:]))
+        assert len(cut) == parts and found.keys() == wanted.keys()
+        assert (found - wanted).total() < parts and not wanted - found
+
+
 def test_scores_learn_order_and_base_matches_counts(spark):
     rng = np.random.default_rng(2)
     cycle = "one two three four five six".split()
