@@ -115,11 +115,14 @@ def one_language(scores: np.ndarray, penalty: float) -> int | None:
 
     Leaving the best language for a while costs a penalty at least, and gains at
     most the largest sum that another language has over it in any run of words.
+    Never using it saves one penalty, so what others gain over the first and the
+    last words together must not exceed a penalty either.
     """
     best = int(np.argmax(scores.sum(axis=0, dtype=np.float64)))
     gain = np.cumsum(scores - scores[:, best:best + 1], axis=0, dtype=np.float64)
     low = np.minimum.accumulate(np.vstack([np.zeros(scores.shape[1]), gain[:-1]]), axis=0)
-    return best if (gain - low).max() <= penalty else None
+    run = gain - low
+    return best if max(run.max(), gain.max() + run[-1].max()) <= penalty else None
 
 
 def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:

@@ -2,6 +2,7 @@ import itertools
 
 import numpy as np
 
+from revlens.llm import language_id
 from revlens.llm.language_id import best_labels, identify, train
 from tests.llm.documents import documents
 
@@ -39,6 +40,18 @@ def test_viterbi_finds_the_best_labelling():
         assert np.isclose(value(best_labels(scores, 2.5).tolist()), max(value(list(p)) for p in itertools.product(range(3), repeat=6)))
 
 
+def test_whole_text_shortcut_agrees_with_viterbi(monkeypatch):
+    rng = np.random.default_rng(3)
+    tables = [np.array([[-10.0, 0, -30], [-10, -30, 0]]), *(-rng.exponential(8, (n, 3)) for n in rng.integers(1, 9, 3000))]
+    short = [best_labels(scores, 15.0) for scores in tables]
+    skipped = sum(language_id.one_language(scores, 15.0) is not None for scores in tables)
+    monkeypatch.setattr(language_id, "one_language", lambda scores, penalty: None)
+    plain = [best_labels(scores, 15.0) for scores in tables]
+    assert short[0].tolist() == [1, 2]
+    assert all(np.array_equal(a, b) for a, b in zip(short, plain))
+    assert skipped > 500
+
+
 def test_no_labels_to_learn_from(spark):
     model = train(labelled(spark).where("lang IS NULL"))
     assert identify(documents(spark, [(1, "a")]), model).first().lang_pred == "und"
