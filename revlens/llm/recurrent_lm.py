@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,12 +136,13 @@ def _advance(w: Weights, symbols: np.ndarray, state: np.ndarray, keep: list | No
     END empties the state before it is read, so nothing of a text reaches the next.
     """
     hidden = state.shape[1]
-    drive = w["embed"] @ w["inner"] + w["gate_bias"]
+    seen, place = np.unique(symbols, return_inverse=True)
+    drive, place = w["embed"][seen] @ w["inner"] + w["gate_bias"], place.reshape(symbols.shape)
     states = np.empty((symbols.shape[1], *state.shape), np.float32)
     for t in range(symbols.shape[1]):
         if (ended := symbols[:, t] == END).any():
             state = np.where(ended[:, None], np.float32(0), state)
-        x, h = drive[symbols[:, t]], state @ w["outer"]
+        x, h = drive[place[:, t]], state @ w["outer"]
         gates = _squash(x[:, :2 * hidden] + h[:, :2 * hidden])
         update, reset = gates[:, :hidden], gates[:, hidden:]
         fresh = np.tanh(x[:, 2 * hidden:] + reset * h[:, 2 * hidden:])
@@ -211,19 +211,24 @@ def _gradients(w: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.nd
         back[own] += error @ w["to_word"][group].T
     back = back.reshape(states.shape)
     carried = np.zeros_like(state)
+    d_outer, d_drive = np.empty((2, steps, rows, 3 * hidden), back.dtype)
     for t in range(steps - 1, -1, -1):
         before, update, reset, fresh, inner = kept[t]
         delta = back[t] + carried
         d_fresh = delta * update * (1 - fresh * fresh)
-        d_gates = np.hstack([delta * (fresh - before) * update * (1 - update), d_fresh * inner * reset * (1 - reset)])
-        d_outer = np.hstack([d_gates, d_fresh * reset])
-        d_drive = np.hstack([d_gates, d_fresh])
-        grad["outer"] += before.T @ d_outer
-        grad["inner"] += w["embed"][inputs[:, t]].T @ d_drive
-        grad["gate_bias"] += d_drive.sum(axis=0)
-        np.add.at(grad["embed"], inputs[:, t], d_drive @ w["inner"].T)
-        carried = delta * (1 - update) + d_outer @ w["outer"].T
+        d_drive[t, :, :hidden] = delta * (fresh - before) * update * (1 - update)
+        d_drive[t, :, hidden:2 * hidden] = d_fresh * inner * reset * (1 - reset)
+        d_drive[t, :, 2 * hidden:] = d_fresh
+        d_outer[t, :, :2 * hidden] = d_drive[t, :, :2 * hidden]
+        d_outer[t, :, 2 * hidden:] = d_fresh * reset
+        carried = delta * (1 - update) + d_outer[t] @ w["outer"].T
         carried[inputs[:, t] == END] = 0
+    d_outer, d_drive, read = d_outer.reshape(-1, 3 * hidden), d_drive.reshape(-1, 3 * hidden), inputs.T.reshape(-1)
+    grad["outer"] = np.concatenate([k[0] for k in kept]).T @ d_outer
+    grad["inner"], grad["gate_bias"] = w["embed"][read].T @ d_drive, d_drive.sum(axis=0)
+    order = np.argsort(read, kind="stable")
+    first = np.flatnonzero(np.diff(read[order], prepend=-1))
+    grad["embed"][read[order[first]]] = np.add.reduceat(d_drive[order], first) @ w["inner"].T
     return grad, states[-1]
 
 
@@ -244,10 +249,19 @@ class Trainer:
             grad, state = _gradients(self.weights, part[:, :-1], part[:, 1:], state)
             self.steps += 1
             size = self.rate * math.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps)
-            for k, g in grad.items():
-                self.mean[k] += 0.1 * (g - self.mean[k])
-                self.square[k] += 0.01 * (g * g - self.square[k])
-                self.weights[k] -= size * self.mean[k] / (np.sqrt(self.square[k]) + 1e-8)
+            for k, g in grad.items():  # in place, as these are the largest tables
+                mean, square = self.mean[k], self.square[k]
+                mean *= 0.9
+                square *= 0.99
+                mean += 0.1 * g
+                g *= g
+                g *= 0.01
+                square += g
+                np.sqrt(square, out=g)
+                g += 1e-8
+                np.divide(mean, g, out=g)
+                g *= size
+                self.weights[k] -= g
 
 
 def _parts(texts: list[np.ndarray], parts: int) -> np.ndarray:
@@ -295,10 +309,12 @@ def _score_texts(w: Weights, texts: list[np.ndarray], lanes: int = 256, window:
     return np.array([total[lane, at + len(t) - 1] - total[lane, at - 1] for (lane, at), t in zip(places, texts)]) / np.log(10)
 
 
-def learn_vocabulary(training: DataFrame, symbols: int = 2048, share: float = 1e-6) -> Vocabulary:
+def learn_vocabulary(training: DataFrame, cover: float = 0.7, least_symbols: int = 4096, share: float = 1e-6) -> Vocabulary:
     """Count all words of the training texts and keep those that make up ``share`` of them.
 
-    There are at most ``1 / share`` such words in a corpus of any size.
+    There are at most ``1 / share`` such words in a corpus of any size. The most
+    frequent ones get symbols: as many as make up ``cover`` of the text together, and
+    ``least_symbols`` at least.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -311,16 +327,18 @@ def learn_vocabulary(training: DataFrame, symbols: int = 2048, share: float = 1e
     words, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     ends = training.count()
     found = counts.where(F.col("times") >= share * (words + ends)).toPandas()
+    covered = np.cumsum(np.sort(found["times"].to_numpy(np.int64))[::-1])
+    symbols = max(least_symbols, int(np.searchsorted(covered, cover * words)) + 1)
     return Vocabulary(found["word"].to_numpy(np.int64).view(np.uint64), found["times"].to_numpy(np.int64), ends,
                       int(words) + ends, distinct + (ends > 0), symbols)
 
 
-def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 24, rounds: int = 3, window: int = 32,
+def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 32, rounds: int = 3, window: int = 32,
           rate: float = 0.01) -> Weights:
     """Train on all training texts, in rounds that average all tasks' weights.
 
-    Every round reads every text whole, with its end. Sums of weights meet in 16
-    groups before the driver averages them.
+    Every round reads every text whole, with its end. Weights are summed in 16
+    pieces, so the driver gets a single set.
     """
     weights = Weights.new(vocabulary, hidden)
     shapes = {k: v.shape for k, v in weights.items()}
@@ -341,20 +359,20 @@ def train(training: DataFrame, vocabulary: Vocabulary, hidden: int = 24, rounds:
             if size:  # fewer parts for little text, so that it still gives some steps
                 trainer.learn(_parts(held, min(64, 1 + size // (16 * window))), window)
             if seen + size:
-                total = (flat(trainer.weights) * np.float32(seen + size)).astype("<f4")
+                pieces = np.array_split((flat(trainer.weights) * np.float32(seen + size)).astype("<f4"), 16)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([TaskContext.get().partitionId() % 16], pa.int32()), pa.array([seen + size]), pa.array([total.tobytes()], pa.binary())],
-                    ["meet", "words", "sums"])
+                    [pa.array(range(16), pa.int32()), pa.array([seen + size] * 16), pa.array([p.tobytes() for p in pieces], pa.binary())],
+                    ["piece", "words", "sums"])
 
         def add(group: pa.Table) -> pa.Table:
             total = sum(np.frombuffer(x.as_py(), "<f4").astype(np.float64) for x in group["sums"])
-            return pa.table({"words": [sum(group["words"].to_pylist())], "sums": pa.array([total.tobytes()], pa.binary())})
+            return pa.table({"piece": group["piece"][:1], "words": [sum(group["words"].to_pylist())], "sums": pa.array([total.tobytes()], pa.binary())})
 
-        sums = (training.select("text").mapInArrow(learn, "meet int, words bigint, sums binary")
-                .groupBy("meet").applyInArrow(add, "words bigint, sums binary").collect())
+        sums = (training.select("text").mapInArrow(learn, "piece int, words bigint, sums binary")
+                .groupBy("piece").applyInArrow(add, "piece int, words bigint, sums binary").collect())
         if not sums:
             break
-        mean = sum(np.frombuffer(x["sums"]) for x in sums) / sum(x["words"] for x in sums)
+        mean = np.concatenate([np.frombuffer(x["sums"]) / x["words"] for x in sorted(sums, key=lambda x: x["piece"])])
         cuts = np.cumsum([int(np.prod(s)) for s in shapes.values()])[:-1]
         weights = Weights({k: p.reshape(s).astype(np.float32) for (k, s), p in zip(shapes.items(), np.split(mean, cuts))})
     return weights

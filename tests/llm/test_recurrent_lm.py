@@ -65,6 +65,14 @@ def test_training_holds_every_word_and_end_in_its_place():
         assert (found - wanted).total() < parts and not wanted - found
 
 
+def test_vocabulary_covers_most_of_the_text(spark):
+    words = [f"w{i}" for i in range(20_000)]
+    texts = documents(spark, [(i, " ".join(words[i::10])) for i in range(10)])
+    vocabulary = lm.learn_vocabulary(texts)
+    assert vocabulary.symbol_counts[2:].sum() == 0.7 * len(words)
+    assert vocabulary.total == len(words) + 10
+
+
 def test_scores_learn_order_and_base_matches_counts(spark):
     rng = np.random.default_rng(2)
     cycle = "one two three four five six".split()
