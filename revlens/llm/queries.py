@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import exact_copies, language_id, packing, recurrent_lm, repeated_spans, similar_documents, source_mix, token_files, topk_search
+from revlens.llm import (
+    exact_copies, language_id, merkle, packing, quality_rules, recurrent_lm, repeated_spans, similar_documents, source_mix,
+    token_files, topk_search, vector_codes,
+)
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -79,3 +82,29 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     held_out = language_id.fold("doc_id", 7) == 2
     scores = recurrent_lm.score_documents(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """The hash tree of all documents, tested against changes of a seventh of them."""
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    grown = F.col("n_chars") + F.when(language_id.fold("doc_id", 7) == 0, 1).otherwise(0)
+    docs = _documents(spark, base).withColumn("found", merkle.leaf_digest("doc_id", "source", "lang", grown, "text"))
+    checked = merkle.fold(merkle.manifest(docs, columns, carry=("found",)), "found")
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root",
+                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """All vectors as 16 codes of their nearest codebook entries, with the error that this makes."""
+    vectors = vector_codes.whole_vectors(spark.read.parquet(f"{base}/embeddings.parquet"))
+    codebooks = vector_codes.train(vectors)
+    encoded = vector_codes.with_label_error(vector_codes.encode(vectors, codebooks))
+    digits = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return encoded.select(F.col("id").alias("vec_id"), digits.alias("code"), "error", "label_error",
+                          F.lit(vector_codes.fingerprint(codebooks)).alias("codebooks_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents are long, varied and usual enough for their language to be kept."""
+    judged = quality_rules.judge(_documents(spark, base))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "surprise")
