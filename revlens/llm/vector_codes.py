@@ -35,48 +35,54 @@ def whole_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.transform(numbers, lambda x: F.floor(x * F.lit(float(scale)))).alias("vector"))
 
 
-class NearestEntries:
+class NearestEntries(dict):
     """Finds the nearest entry of one codebook, remembering what each grid cell needs."""
 
     def __init__(self, entries: np.ndarray):
+        super().__init__()
         self.entries = entries
         spread = np.median(np.ptp(entries, axis=0)) if entries.size else 0
         self.width = max(1, int(spread) // 8)  # of a cell, in each dimension
         self._forget()
 
     def _forget(self) -> None:
-        self.cells: dict[bytes, int] = {}
-        self.lists: list[np.ndarray] = []
-
-    def candidates(self, cell: np.ndarray) -> np.ndarray:
-        """Entries that some point of the cell may be nearest to, ties included."""
-        low = cell * self.width
+        self.clear()
+        self.new: list[bytes] = []  # cells with a place, but no candidates yet
+        self.starts = np.zeros(1, np.int64)  # of each cell's candidates, with the end of the last
+        self.near = np.zeros(0, np.int64)
+
+    def __missing__(self, cell: bytes) -> int:
+        place = self[cell] = len(self)
+        self.new.append(cell)
+        return place
+
+    def candidates(self, cells: np.ndarray) -> np.ndarray:
+        """For every cell, which entries some point of it may be nearest to, ties included."""
+        low = (cells * self.width)[:, None]
         high = low + self.width - 1
-        below, above = low - self.entries, self.entries - high
-        least = np.square(np.maximum(0, np.maximum(below, above))).sum(axis=1)
-        most = np.square(np.maximum(np.abs(low - self.entries), np.abs(high - self.entries))).sum(axis=1)
-        return np.flatnonzero(least <= most.min())
+        least = np.square(np.maximum(0, np.maximum(low - self.entries, self.entries - high))).sum(axis=2)
+        most = np.square(np.maximum(np.abs(low - self.entries), np.abs(high - self.entries))).sum(axis=2)
+        return least <= most.min(axis=1, keepdims=True)
+
+    def _learn(self, dimensions: int, together: int = 512) -> None:
+        cells = np.frombuffer(b"".join(self.new), np.int64).reshape(len(self.new), dimensions)
+        found = [self.candidates(cells[at:at + together]) for at in range(0, len(cells), together)]
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate([f.sum(axis=1) for f in found]))])
+        self.near = np.concatenate([self.near, *[np.nonzero(f)[1] for f in found]])
+        self.new = []
 
     def find(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index and squared distance of each row's nearest entry; ties go to the lower index."""
-        if len(self.cells) > _MOST_CELLS:
+        if len(self) > _MOST_CELLS:
             self._forget()
         cells = np.ascontiguousarray(rows // self.width)
         keys = cells.view(f"V{cells.itemsize * cells.shape[1]}").ravel().tolist() if cells.shape[1] else [b""] * len(rows)
-        at = np.empty(len(rows), np.int64)
-        for i, key in enumerate(keys):
-            place = self.cells.get(key)
-            if place is None:
-                place = self.cells[key] = len(self.lists)
-                self.lists.append(self.candidates(cells[i]))
-            at[i] = place
-        used, at = np.unique(at, return_inverse=True)
-        lists = [self.lists[i] for i in used]
-        lengths = np.array([len(x) for x in lists])
-        starts = np.cumsum(lengths) - lengths
-        own = lengths[at]  # candidates of each row
+        at = np.fromiter(map(self.__getitem__, keys), np.int64, len(rows))
+        if self.new:
+            self._learn(cells.shape[1])
+        own = self.starts[at + 1] - self.starts[at]  # candidates of each row
         first = np.cumsum(own) - own
-        entry = np.concatenate(lists)[np.repeat(starts[at] - first, own) + np.arange(own.sum())]
+        entry = self.near[np.repeat(self.starts[at] - first, own) + np.arange(own.sum())]
         distance = np.square(np.repeat(rows, own, axis=0) - self.entries[entry]).sum(axis=1)
         best = np.minimum.reduceat(distance * len(self.entries) + entry, first)
         return best % len(self.entries), best // len(self.entries)

@@ -40,7 +40,7 @@ def test_cells_find_the_nearest_entry():
             index, distance = finder.find(rows)
             assert (index == distances.argmin(axis=1)).all() and (distance == distances.min(axis=1)).all()
     finder = NearestEntries(np.array([[0, 0], [1000, 1000], [1000, 0]]))
-    assert finder.candidates(np.array([0, 0])).tolist() == [0]
+    assert finder.candidates(np.array([[0, 0]])).tolist() == [[True, False, False]]
 
 
 @pytest.mark.parametrize("parts,entries", [(4, 16), (3, 1000)])
