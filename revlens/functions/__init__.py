@@ -6,7 +6,9 @@ from revlens.functions.columns import (
     clean_money,
     col_or,
     count_orders,
+    count_rows,
     day_label,
+    mean_over_rows,
     month_index,
     month_label,
     percent,
@@ -17,6 +19,7 @@ from revlens.functions.columns import (
     week_label,
     weekday_name,
     whole_days,
+    with_columns_of_activity,
 )
 
 __all__ = [
@@ -25,7 +28,9 @@ __all__ = [
     "clean_money",
     "col_or",
     "count_orders",
+    "count_rows",
     "day_label",
+    "mean_over_rows",
     "month_index",
     "month_label",
     "percent",
@@ -36,4 +41,5 @@ __all__ = [
     "week_label",
     "weekday_name",
     "whole_days",
+    "with_columns_of_activity",
 ]

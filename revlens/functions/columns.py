@@ -63,6 +63,24 @@ def count_orders(revenue: Column | str) -> Column:
     return F.count_if(F.coalesce(r > 0, F.lit(False)))
 
 
+def with_columns_of_activity(df: DataFrame, *names: str) -> DataFrame:
+    """``df`` with those of the named activity columns that it lacks as NULLs,
+    so that results which rest on them are empty or 0."""
+    return df.withColumns({name: col_or(df, name) for name in names if name not in df.columns})
+
+
+def count_rows(df: DataFrame) -> Column:
+    """The number of activity rows; a row that stands for several has it in ``_rows``."""
+    return F.sum("_rows") if "_rows" in df.columns else F.count(F.lit(1))
+
+
+def mean_over_rows(df: DataFrame, value: Column) -> Column:
+    """Mean of ``value`` over all activity rows that have one."""
+    if "_rows" not in df.columns:
+        return F.avg(value)
+    return F.try_divide(F.sum(value * F.col("_rows")), F.sum(F.when(value.isNotNull(), F.col("_rows"))))
+
+
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as double, NULL when the divisor is 0 or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))

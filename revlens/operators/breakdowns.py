@@ -8,12 +8,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions import by_cols, clean_money, col_or, ratio, weekday_name
+from revlens.functions import by_cols, clean_money, col_or, count_rows, ratio, weekday_name, with_columns_of_activity
 
 HISTOGRAM_BINS = 30  # equal-width bins of the session-length histogram
 
 
 def _revenue_by(df: DataFrame, by: list[str], key: str) -> DataFrame:
+    df = with_columns_of_activity(df, key)
     return (df.where(F.col(key).isNotNull())
             .groupBy(*by, key)
             .agg(F.coalesce(F.sum(clean_money(col_or(df, "revenue"))), F.lit(0.0)).alias("revenue")))
@@ -22,7 +23,8 @@ def _revenue_by(df: DataFrame, by: list[str], key: str) -> DataFrame:
 def device_breakdown(df: DataFrame, by: Iterable[str] = ("dataset_id",)) -> DataFrame:
     """Rows per non-NULL device, largest first, with each device's share."""
     by = by_cols(by)
-    counts = df.where(F.col("device").isNotNull()).groupBy(*by, "device").agg(F.count(F.lit(1)).alias("count"))
+    df = with_columns_of_activity(df, "device")
+    counts = df.where(F.col("device").isNotNull()).groupBy(*by, "device").agg(count_rows(df).alias("count"))
     order = Window.partitionBy(*by).orderBy(F.col("count").desc(), F.col("device").asc())
     return counts.select(
         *by,
@@ -56,6 +58,7 @@ def revenue_heatmap(df: DataFrame, by: Iterable[str] = ("dataset_id",), wide: bo
     into columns ``h0`` ... ``h23``.
     """
     by = by_cols(by)
+    df = with_columns_of_activity(df, "date")
     cells = (df.where(F.col("date").isNotNull())
              .groupBy(*by, F.weekday("date").alias("dow_index"), F.hour("date").alias("hour"))
              .agg(F.coalesce(F.sum(clean_money(col_or(df, "revenue"))), F.lit(0.0)).alias("revenue")))
@@ -84,14 +87,16 @@ def session_histogram(df: DataFrame, by: Iterable[str] = ("dataset_id",), bins:
     Only bins holding rows are returned.
     """
     by = by_cols(by)
-    vals = df.select(*by, clean_money(col).alias("_x")).where(F.col("_x").isNotNull())
+    df = with_columns_of_activity(df, col)
+    weight = [c for c in df.columns if c == "_rows"]
+    vals = df.select(*by, clean_money(col).alias("_x"), *weight).where(F.col("_x").isNotNull())
     bounds = vals.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     with_bounds = vals.join(bounds, on=by).withColumn("_w", width)
     bin_no = (F.when(F.col("_w") > 0,
                      F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")) + F.lit(1), F.lit(bins)))
               .otherwise(F.lit(1)).cast("int"))
-    counts = with_bounds.groupBy(*by, bin_no.alias("bin"), "_lo", "_w").agg(F.count(F.lit(1)).alias("count"))
+    counts = with_bounds.groupBy(*by, bin_no.alias("bin"), "_lo", "_w").agg(count_rows(vals).alias("count"))
     return counts.select(
         *by, "bin",
         (F.col("_lo") + (F.col("bin") - F.lit(1)).cast("double") * F.col("_w")).alias("lower"),

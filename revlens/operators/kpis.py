@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions import by_cols, clean_money, col_or, ratio_or_zero
+from revlens.functions import by_cols, clean_money, col_or, mean_over_rows, ratio_or_zero
 from revlens.operators.channels import average_cac
 from revlens.operators.quantiles import exact_quantiles
 from revlens.operators.rollups import user_rollup
@@ -54,8 +54,8 @@ def engagement(df: DataFrame, by: Iterable[str] = ("dataset_id",)) -> DataFrame:
         return df.groupBy(*by).agg(F.lit(0.0).alias("avg_session_duration"),
                                    F.lit(0.0).alias("avg_page_views"))
     return df.groupBy(*by).agg(
-        F.avg(clean_money("session_duration")).alias("avg_session_duration"),
-        F.avg(col_or(df, "page_views").cast("double")).alias("avg_page_views"),
+        mean_over_rows(df, clean_money("session_duration")).alias("avg_session_duration"),
+        mean_over_rows(df, col_or(df, "page_views").cast("double")).alias("avg_page_views"),
     )
 
 
@@ -118,9 +118,9 @@ def approx_ltv_percentiles(df: DataFrame, by: Iterable[str] = ("dataset_id",),
                            accuracy: int = 10000, rollup: DataFrame | None = None) -> DataFrame:
     """Approximate median and p90 of per-user revenue (rank error about
     1/accuracy of the users), from mergeable sketches: no group is gathered
-    in one place."""
+    in one place. A dataset without users has 0 of them and no percentiles."""
     by = by_cols(by)
-    revenue = per_user_revenue(df, by, rollup)
-    q = F.percentile_approx("revenue", [0.5, 0.9], accuracy)
-    return revenue.groupBy(*by).agg(F.count(F.lit(1)).alias("users"), q.alias("_q")).select(
+    users = user_rollup(df, by) if rollup is None else rollup
+    q = F.percentile_approx(F.when(F.col("user_id").isNotNull(), F.col("revenue")), [0.5, 0.9], accuracy)
+    return users.groupBy(*by).agg(F.count("user_id").alias("users"), q.alias("_q")).select(
         *by, "users", F.col("_q")[0].alias("p50_approx"), F.col("_q")[1].alias("p90_approx"))

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions import by_cols, month_index, month_label, percent, round_half_even, whole_days
+from revlens.functions import by_cols, month_index, month_label, percent, round_half_even, whole_days, with_columns_of_activity
 from revlens.operators.rollups import user_rollup
 
 RETENTION_DAYS = (0, 1, 7, 14, 30, 60, 90)  # day offsets of the retention curve
@@ -25,6 +25,7 @@ COHORT_MAX_PERIOD = 6  # cohort ages 0..6 months
 def first_seen(df: DataFrame, by: Iterable[str] = ("dataset_id",)) -> DataFrame:
     """Earliest non-NULL date per ``by`` key and non-NULL user (NULL if none)."""
     by = by_cols(by)
+    df = with_columns_of_activity(df, "date", "user_id")
     return (df.where(F.col("user_id").isNotNull())
             .groupBy(*by, "user_id").agg(F.min("date").alias("first_date")))
 
@@ -71,6 +72,7 @@ def retention_curve(df: DataFrame, by: Iterable[str] = ("dataset_id",),
     every offset the day's rows reach.
     """
     by = by_cols(by)
+    df = with_columns_of_activity(df, "date", "user_id")
     users = df.where(F.col("user_id").isNotNull())
     per_day = (users.where(F.col("date").isNotNull())
                .groupBy(*by, "user_id", F.to_date("date").alias("_day"))
@@ -104,6 +106,7 @@ def cohort_retention(df: DataFrame, by: Iterable[str] = ("dataset_id",),
     active users have no row.
     """
     by = by_cols(by)
+    df = with_columns_of_activity(df, "date", "user_id")
     dated = df.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
     months = dated.groupBy(*by, "user_id").agg(F.min("date").alias("_first"))
     cohorts = months.select(*by, "user_id", month_label("_first").alias("cohort"),

@@ -126,7 +126,9 @@ def kmeans(points: DataFrame, by: Iterable[str], k: int = 4, starts: int = 10, s
     by = by_cols(by)
     spark = points.sparkSession
     head = points.select("point").take(1)
-    dims = len(head[0]["point"]) if head else 0
+    if not head:  # no points, so no clusters
+        return points.select(*by, "user_id", F.lit(0).alias("segment"))
+    dims = len(head[0]["point"])
     flat = points.select(*by, "user_id", *[F.col("point")[i].alias(f"p{i}") for i in range(dims)])
     pts = flat.checkpoint(eager=True)
     key_fields = [f for f in pts.schema.fields if f.name in by]
@@ -182,11 +184,11 @@ def kmeans(points: DataFrame, by: Iterable[str], k: int = 4, starts: int = 10, s
 
 
 def rfm_segments(df: DataFrame, by: Iterable[str] = ("dataset_id",), k: int = 4, starts: int = 10,
-                 seed: int = 42) -> DataFrame:
+                 seed: int = 42, rollup: DataFrame | None = None) -> DataFrame:
     """Cluster users on standardised RFM and name the clusters by mean
     monetary value, highest first (Champions, Loyal, At Risk, Hibernating)."""
     by = by_cols(by)
-    feats = rfm_features(df, by)
+    feats = rfm_features(df, by, rollup)
     z = rfm_zscores(df, by, feats)
     points = z.select(*by, "user_id", F.array(*[F.col(f"z_{c}") for c in FEATURES]).alias("point"))
     clusters = kmeans(points, by, k=k, starts=starts, seed=seed)

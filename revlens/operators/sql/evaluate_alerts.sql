@@ -44,8 +44,8 @@ SELECT k.dataset_id, k.total_users, k.total_revenue, k.total_orders,
        CASE WHEN coalesce(cac.avg_cac, 0.0) > 0 THEN lt.ltv / cac.avg_cac ELSE 0.0 END AS ltv_cac_ratio,
        k.avg_session_duration, k.avg_page_views,
        round_even(100.0 * coalesce(d30.active, 0) / nu.n, 1) AS d30_retention,
-       round_even(100.0 * fe.bottom / fe.top, 2) AS overall_conversion,
-       100.0 * (1.0 - CAST(fe.bottom AS DOUBLE) / fe.top) AS drop_off,
+       coalesce(round_even(100.0 * fe.bottom / fe.top, 2), 0.0) AS overall_conversion,
+       coalesce(100.0 * (1.0 - CAST(fe.bottom AS DOUBLE) / fe.top), 0.0) AS drop_off,
        CASE WHEN g.months < 2 THEN 0.0 WHEN g.p <> 0 THEN 100.0 * (g.r - g.p) / g.p END AS revenue_growth,
        CASE WHEN g.months < 2 THEN 0.0 WHEN g.pu <> 0 THEN 100.0 * (g.u - g.pu) / g.pu END AS user_growth,
        CASE WHEN g.months >= 2 AND g.p > 0 THEN 100.0 * (g.r - g.p) / g.p ELSE 0.0 END AS mrr_growth,

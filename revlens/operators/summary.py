@@ -14,8 +14,9 @@ from revlens.operators.channels import best_worst_channel, channel_economics
 from revlens.operators.funnels import funnel_summary
 from revlens.operators.kpis import engagement, kpi_totals, ltv_summary
 from revlens.operators.retention import retention_curve
-from revlens.operators.rollups import combine_per_key, user_rollup
+from revlens.operators.rollups import combine_per_key
 from revlens.operators.trends import monthly_trend, period_growth
+from revlens.operators.views import Views
 
 SUMMARY_COLUMNS = (
     "total_users", "total_revenue", "total_orders", "arpu", "aov", "avg_cac", "ltv", "ltv_p50",
@@ -39,25 +40,29 @@ def metrics_summary(df: DataFrame, by: Iterable[str] = ("dataset_id",)) -> DataF
 
     The per-user rollup, the channel table and the monthly trend are each
     declared once and shared by the metrics that need them; within the one
-    plan Spark reuses their shuffles.
+    plan Spark reuses their shuffles. A dataset without event types has a
+    conversion and drop-off of 0.
     """
+    return summary_of_views(Views.of_rows(df, by), by)
+
+
+def summary_of_views(views: Views, by: Iterable[str] = ("dataset_id",)) -> DataFrame:
+    """``metrics_summary`` of the activity that ``views`` presents."""
     by = by_cols(by)
-    rollup = user_rollup(df, by)
-    channels = channel_economics(df, by)
-    totals = kpi_totals(df, by, rollup)
+    people, rollup = views.people, views.users
+    channels = channel_economics(views.channels, by)
+    totals = kpi_totals(people, by, rollup)
     parts = [
-        ltv_summary(df, by, rollup, channels),
-        engagement(df, by),
-        d30_retention(df, by),
-        funnel_summary(df, by).select(*by, "overall_conversion", "drop_off"),
-        period_growth(df, by, monthly_trend(df, by)).drop("last_month"),
-        best_worst_channel(df, by, channels, keys=totals),
+        ltv_summary(people, by, rollup, channels),
+        engagement(views.sessions, by),
+        d30_retention(people, by),
+        funnel_summary(views.events, by).select(*by, "overall_conversion", "drop_off"),
+        period_growth(people, by, monthly_trend(people, by)).drop("last_month"),
+        best_worst_channel(people, by, channels, keys=totals),
     ]
-    out = combine_per_key([totals, *parts], by)
-    if "date" not in df.columns:
+    out = combine_per_key([totals, *parts], by).fillna(0.0, subset=["overall_conversion", "drop_off"])
+    if "date" not in people.columns:
         out = out.fillna(0.0, subset=["revenue_growth", "user_growth", "mrr_growth"])
-    if "event_type" not in df.columns:
-        out = out.fillna(0.0, subset=["overall_conversion", "drop_off"])
     return out.select(*by, *SUMMARY_COLUMNS)
 
 

@@ -23,6 +23,7 @@ from revlens.functions import (
     ratio,
     round_half_even,
     week_label,
+    with_columns_of_activity,
 )
 from revlens.operators.rollups import per_key_users
 
@@ -34,6 +35,7 @@ TREND_LTV_MULTIPLIER = 3.0  # LTV estimate on the CAC trend: three times the mon
 def monthly_trend(df: DataFrame, by: Iterable[str] = ("dataset_id",)) -> DataFrame:
     """Per month with rows: revenue, distinct users, cost, ARPU, CAC, profit."""
     by = by_cols(by)
+    df = with_columns_of_activity(df, "date")
     dated = df.where(F.col("date").isNotNull()).withColumn("month", month_label("date"))
     agg = per_key_users(dated, [*by, "month"], {
         "revenue": clean_money(col_or(dated, "revenue")),
@@ -64,6 +66,7 @@ def cac_vs_ltv_trend(df: DataFrame, by: Iterable[str] = ("dataset_id",),
 def daily_revenue(df: DataFrame, by: Iterable[str] = ("dataset_id",)) -> DataFrame:
     """Revenue per calendar day that has rows."""
     by = by_cols(by)
+    df = with_columns_of_activity(df, "date")
     return (df.where(F.col("date").isNotNull())
             .groupBy(*by, F.to_date("date").alias("day"))
             .agg(F.coalesce(F.sum(clean_money(col_or(df, "revenue"))), F.lit(0.0)).alias("revenue")))
@@ -205,9 +208,9 @@ def period_report(df: DataFrame, metrics: Sequence[str] = REPORT_METRICS,
 
 
 def approx_distinct_users(df: DataFrame, by: Iterable[str] = ("dataset_id",), rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of distinct users per month (rows with a date and
-    a user); sketches merge on the map side, so no user list is shuffled."""
+    """HyperLogLog estimate of distinct users per month that has rows, 0 if none
+    has a user; sketches merge on the map side, so no user list is shuffled."""
     by = by_cols(by)
-    rows = df.where(F.col("date").isNotNull() & F.col("user_id").isNotNull())
-    return rows.groupBy(*by, month_label("date").alias("month")).agg(
+    df = with_columns_of_activity(df, "date", "user_id")
+    return df.where(F.col("date").isNotNull()).groupBy(*by, month_label("date").alias("month")).agg(
         F.approx_count_distinct("user_id", rsd).alias("approx_users"))

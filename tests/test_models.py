@@ -5,6 +5,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.operators import anomalies, quantiles, segments
 
@@ -137,3 +138,10 @@ def test_approximate_queries_stay_within_their_bounds(spark, scale):
             # of q x users, so one rank of slack is allowed there.
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert any(abs(rank - q * n) <= max(0.01 * n, 1.0) + 1e-9 for rank in ranks)
+
+
+def test_segments_without_dated_users(spark):
+    rows = spark.createDataFrame([("a", None, "2025-01-01", 1.0), ("b", "u", None, 2.0)], "dataset_id string, user_id string, date string, revenue double")
+    found = segments.rfm_segments(rows.withColumn("date", F.to_timestamp_ntz("date")))
+    assert found.columns[-1] == "segment_name" and found.count() == 0
+    assert segments.segment_sizes(found).count() == 0
