@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import ACTIVITY_TYPES, ratio_or_zero
-from revlens.sources.text import parse_timestamp_text, plain_integer, plain_number, split_csv_line
+from revlens.sources.text import parse_timestamp_text, plain_integer, plain_number, split_csv_line, split_csv_records
 
 # Header alias rules as (substring of the lower-cased name, target name), in
 # the order they are applied. Spreadsheet exports use the short list.
@@ -61,11 +61,12 @@ def normalized_names(fields: Column, source_type: Column) -> Column:
     return F.aggregate(rules, fields, apply)
 
 
-def upload_headers(files: DataFrame) -> DataFrame:
-    """One row per file: its header fields as written and as normalized."""
-    header = F.substring_index(F.col("content"), "\n", 1)
-    fields = split_csv_line(header)
-    return files.select("file_id", "dataset_id", "source_type", fields.alias("source_fields")).withColumn(
+def upload_headers(files: DataFrame, fields: Column | None = None, *carry: str) -> DataFrame:
+    """One row per file: its header ``fields`` (default: those of its first line)
+    as written and as normalized, with the ``carry`` columns."""
+    if fields is None:
+        fields = split_csv_line(F.substring_index(F.col("content"), "\n", 1))
+    return files.select("file_id", "dataset_id", "source_type", *carry, fields.alias("source_fields")).withColumn(
         "names", normalized_names(F.col("source_fields"), F.col("source_type")))
 
 
@@ -101,6 +102,17 @@ def upload_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def upload_records(files: DataFrame) -> DataFrame:
+    """``upload_lines`` for files whose quoted fields may hold line feeds: one
+    row per record after the header, numbered from 1."""
+    records = split_csv_records(F.col("content"))
+    empty = F.array(F.lit(""))
+    return (upload_headers(files.withColumn("_records", records), F.col("_records")[0], "_records")
+            .select("*", F.posexplode("_records").alias("line_no", "fields"), F.size("_records").alias("_n"))
+            .where((F.col("line_no") > 0) & ~((F.col("line_no") == F.col("_n") - 1) & (F.col("fields") == empty)))
+            .drop("_records", "_n"))
+
+
 def _field(names: Column, fields: Column, name: str) -> Column:
     pos = F.array_position(names, F.lit(name))
     value = F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
@@ -148,11 +160,11 @@ def _typed(names: Column, fields: Column, name: str) -> Column:
     return text
 
 
-def ingest_upload_files(files: DataFrame) -> DataFrame:
+def ingest_upload_files(files: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Activity rows of every accepted file (files with a bad date are left
     out whole). Fields fill the activity column of exactly their normalized
     name; other fields go to ``extra`` (normalized name to text)."""
-    lines = upload_lines(files)
+    lines = upload_lines(files) if lines is None else lines
     rejected = upload_rejects(files, coerce_dates(files, lines)).select("file_id")
     accepted = lines.join(rejected, on="file_id", how="left_anti")
     names, fields = F.col("names"), F.col("fields")
