@@ -129,7 +129,7 @@ def decode_block(data: bytes, table: FrequencyTable, from_segment: int = 0, to_s
 def _raw_blocks(docs: DataFrame, tokenizer: str, end_id: int, block_ids: int, id_type: str) -> DataFrame:
     """Runs of whole documents, in order within each partition of ``docs``, as plain ids."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         docs_in, lengths, parts, held = [], [], [], 0
 
         def row() -> pa.RecordBatch:
@@ -139,6 +139,7 @@ def _raw_blocks(docs: DataFrame, tokenizer: str, end_id: int, block_ids: int, id
                 schema=schema)
 
         for batch in batches:
+            encoder = word_encoder(tokenizer)
             schema = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(batch.schema.field(0).type)),
                                 ("lengths", pa.list_(pa.int64())), ("ids", pa.binary())])
             for at in range(0, batch.num_rows, 256):

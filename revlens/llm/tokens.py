@@ -5,7 +5,8 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -23,104 +24,86 @@ def text_chunks(text: str | None, size: int = 1 << 22) -> Iterator[bytes]:
         start = end
 
 
-class WordEncoder:
+@functools.lru_cache(maxsize=1)
+def word_memory(make: Callable, *args):
+    """What this Python process remembers of words, kept from task to task.
+
+    Spark reuses its Python processes, so each holds one such memory only: that of
+    the operator at work. The next operator's takes its place.
+    """
+    return make(*args)
+
+
+class WordEncoder(dict):
     """Encodes texts word by word with a tokenizer that never joins words.
 
     Words recur, so each distinct one is encoded once and its ids are looked
-    up afterwards. At ``most_words`` remembered words the memory starts anew.
+    up afterwards. Beyond ``most_words`` remembered words the memory starts anew.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 700_000):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
-        one = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.folds_case = one("Ab") == one("ab")
-        # Marks that this tokenizer always parts from a letter or digit before them.
-        self.marks = {m.encode(): np.array(one(m), np.uint32) for m in ".,"
-                      if one(f"a{m}") == one("a") + one(m) and one(f"1{m}") == one("1") + one(m)}
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[bytes, int] = {}
+        self.clear()
+        self.new: list[bytes] = []  # words with a place, but no ids yet
         self.starts = np.zeros(1, np.int64)  # of each word's ids, with the end of the last
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words; variants of one word take the ids of their stem."""
-        stems = [self._stem(w) for w in words]
-        self._add(sorted({s for s, _ in stems}.difference(self.index)))
-        variants = [(w, stem, tail) for w, (stem, tail) in zip(words, stems) if w not in self.index]
-        at = [self.index[stem] for _, stem, _ in variants]
-        own = [self.ids[i:j] for i, j in zip(self.starts[at].tolist(), self.starts[[i + 1 for i in at]].tolist())]
-        self._append([w for w, _, _ in variants], [np.concatenate([i, self.marks[t]]) if t else i for i, (_, _, t) in zip(own, variants)])
-
-    def _stem(self, word: bytes) -> tuple[bytes, bytes]:
-        tail = word[-1:] if word[-1:] in self.marks and word[-2:-1].isalnum() else b""
-        stem = word[:-1] if tail else word
-        return (stem.lower() if self.folds_case and stem.isalpha() else stem), tail
-
-    def _add(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self._append(words, [e.ids for e in found])
-
-    def _append(self, words: list[bytes], ids: list) -> None:
-        if words:
-            ends = self.starts[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)
-            self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
-            self.starts = np.concatenate([self.starts, ends])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32)])
-
-    def learn_from(self, texts: list[str | None]) -> None:
-        """Encode the unknown words of several texts together."""
-        new = set()
-        for text in texts:
-            for chunk in text_chunks(text):
-                new.update(chunk.split())
-                if len(new) > self.most_words:
-                    return  # too many to hold: each text will bring its own
-        new.difference_update(self.index)
-        if len(self.index) + len(new) > self.most_words:
-            self._forget()
-        elif new:
-            self._learn(sorted(new))
-
-    def _places(self, words: list[bytes]) -> np.ndarray:
-        try:
-            return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        except KeyError:
-            new = set(words).difference(self.index)
-            if len(self.index) + len(new) > self.most_words:
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = len(self)
+        self.new.append(word)
+        return place
+
+    def _learn(self) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in self.new], add_special_tokens=False)]
+        self.new = []
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
+
+    def _ids_at(self, places: np.ndarray) -> np.ndarray:
+        first = self.starts[places]
+        lengths = self.starts[places + 1] - first
+        ends = np.cumsum(lengths)
+        return self.ids[np.repeat(first - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+    def encode_all(self, texts: list[str | None], end_id: int | None = None, together: int = 1 << 22) -> list[np.ndarray]:
+        """All ids of each text (NULL: empty), then ``end_id`` if given.
+
+        The new words of about ``together`` bytes of text are encoded at once.
+        """
+        parts: list[list[np.ndarray]] = [[] for _ in texts]
+        held: list[tuple[int, np.ndarray]] = []
+        size = 0
+
+        def settle() -> None:
+            self._learn()
+            for number, places in held:
+                parts[number].append(self._ids_at(places))
+            held.clear()
+            if len(self) > self.most_words:
                 self._forget()
-                new = set(words)
-            self._learn(sorted(new))
-            return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-
-    def encode(self, text: str | None, end_id: int | None = None) -> np.ndarray:
-        """All ids of a text (NULL: empty), then ``end_id`` if given."""
-        parts = []
-        for chunk in text_chunks(text):
-            at = self._places(chunk.split())
-            if len(at):
-                first = self.starts[at]
-                lengths = self.starts[at + 1] - first
-                total = np.cumsum(lengths)
-                parts.append(self.ids[np.repeat(first - total + lengths, lengths) + np.arange(total[-1])])
-        if end_id is not None:
-            parts.append(np.array([end_id], np.uint32))
-        return np.concatenate(parts) if parts else np.zeros(0, np.uint32)
-
-    def encode_all(self, texts: list[str | None], end_id: int | None = None, together: int = 256) -> Iterator[np.ndarray]:
-        """The ids of each text in turn."""
-        for i in range(0, len(texts), together):
-            self.learn_from(texts[i:i + together])
-            for text in texts[i:i + together]:
-                yield self.encode(text, end_id)
-
-
-@functools.lru_cache(maxsize=2)
+
+        for number, text in enumerate(texts):
+            for chunk in text_chunks(text):
+                words = chunk.split()
+                held.append((number, np.fromiter(map(self.__getitem__, words), np.int64, len(words))))
+                size += len(chunk)
+                if size >= together:
+                    settle()
+                    size = 0
+        settle()
+        end = [] if end_id is None else [np.array([end_id], np.uint32)]
+        return [np.concatenate([np.zeros(0, np.uint32), *own, *end]) for own in parts]
+
+
 def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this Python process, kept from task to task."""
-    return WordEncoder(path)
+    """The encoder of this Python process."""
+    return word_memory(WordEncoder, path)

@@ -6,9 +6,9 @@ import hashlib
 
 import numpy as np
 
-from revlens.llm.tokens import text_chunks
+from revlens.llm.tokens import text_chunks, word_memory
 
-_MOST_WORDS = 1_000_000  # remembered by a process before its memory starts anew
+_MOST_WORDS = 700_000  # remembered by a process before its memory starts anew
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -25,15 +25,12 @@ class _Hashes(dict):
         return value
 
 
-_hashes = _Hashes()
-
-
 def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
     """A hash for every word between ASCII white space; ``lower`` folds A-Z first."""
-    parts = []
+    parts, hashes = [], word_memory(_Hashes)
     for chunk in text_chunks(text):
         words = (chunk.lower() if lower else chunk).split()
-        parts.append(np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words)))
+        parts.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 
