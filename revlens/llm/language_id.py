@@ -188,6 +188,22 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
     return LanguageModel(languages, counts, scripts, penalty)
 
 
+def _judged(model: LanguageModel, texts: list[str | None]) -> Iterator[tuple[str, float, list[dict]]]:
+    """Language, score and spans of every text."""
+    for scores, letters in model.read(texts):
+        if not letters.sum() or not model.languages:
+            yield UNDETERMINED, 0.0, []
+            continue
+        labels = best_labels(scores, model.penalty)
+        per_language = np.bincount(labels, letters, len(model.languages))
+        top = int(np.argmax(per_language))
+        sums = scores[labels == top].sum(axis=0, dtype=np.float64)
+        first = np.flatnonzero(np.diff(labels, prepend=-1))
+        yield (model.languages[top], float(per_language[top] / letters.sum() / np.exp(np.minimum(sums - sums[top], 50)).sum()),
+               [{"lang": model.languages[labels[i]], "first_word": int(i), "words": int(j - i)}
+                for i, j in zip(first, [*first[1:], len(labels)])])
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
              carry: tuple[str, ...] = ()) -> DataFrame:
     """Label every whole text with its languages.
@@ -206,22 +222,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                names, sure, spans = [], [], []
-                for scores, letters in model.read(part.column(part.num_columns - 1).to_pylist()):
-                    if not letters.sum() or not model.languages:
-                        names.append(UNDETERMINED)
-                        sure.append(0.0)
-                        spans.append([])
-                        continue
-                    labels = best_labels(scores, model.penalty)
-                    per_language = np.bincount(labels, letters, len(model.languages))
-                    top = int(np.argmax(per_language))
-                    sums = scores[labels == top].sum(axis=0, dtype=np.float64)
-                    names.append(model.languages[top])
-                    sure.append(float(per_language[top] / letters.sum() / np.exp(np.minimum(sums - sums[top], 50)).sum()))
-                    first = np.flatnonzero(np.diff(labels, prepend=-1))
-                    spans.append([{"lang": model.languages[labels[i]], "first_word": int(i), "words": int(j - i)}
-                                  for i, j in zip(first, [*first[1:], len(labels)])])
+                names, sure, spans = zip(*_judged(model, part.column(part.num_columns - 1).to_pylist()))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array(names, pa.string()), pa.array(sure, pa.float64()), pa.array(spans, kind)],
                     [*part.schema.names[:-1], "lang_pred", "score", "spans"])
@@ -231,16 +232,22 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         label, f"{fields}, lang_pred string, score double, spans array<struct<lang:string,first_word:bigint,words:bigint>>")
 
 
-def in_known_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.2, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
+def in_known_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.2, text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, that have a language with ``least_score``.
 
     This rejects texts that are NULL, have no letter or belong to no language
     for the larger part.
     """
-    others = tuple(c for c in docs.columns if c != id_col)
-    labelled = identify(docs.select(*docs.columns), model, id_col, text_col, carry=others)
-    return labelled.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select(*docs.columns)
+    place = docs.columns.index(text_col)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                yield part.filter(pa.array([name != UNDETERMINED and score >= least_score
+                                            for name, score, _ in _judged(model, part.column(place).to_pylist())]))
+
+    return docs.mapInArrow(sift, docs.schema)
 
 
 def fold(id_col: str, folds: int) -> Column:

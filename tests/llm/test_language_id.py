@@ -55,3 +55,12 @@ def test_whole_text_shortcut_agrees_with_viterbi(monkeypatch):
 def test_no_labels_to_learn_from(spark):
     model = train(labelled(spark).where("lang IS NULL"))
     assert identify(documents(spark, [(1, "a")]), model).first().lang_pred == "und"
+
+
+def test_filter_keeps_columns_with_any_name(spark):
+    model = train(labelled(spark))
+    docs = documents(spark, [(1, ENGLISH), (2, "12 %"), (3, None), (4, GERMAN)]).selectExpr("*", "'x' AS score", "7 AS spans", "text AS _text")
+    kept = language_id.in_known_languages(docs, model)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.score, r.spans, r.text) for r in kept.collect()) == [(1, "x", 7, ENGLISH), (4, "x", 7, GERMAN)]
+    assert language_id.in_known_languages(docs.limit(0), model).count() == 0
