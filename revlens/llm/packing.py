@@ -52,19 +52,21 @@ class OpenBins:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", most_words: int = 700_000) -> DataFrame:
     """Documents as token ids in pieces of at most ``capacity``.
 
     One row per piece: ``id_col``, ``piece`` (from 0), ``start`` (the
     document's ids before it), ``length`` and ``ids`` (little-endian unsigned
     32-bit). ``end_id`` closes every document, so an empty or NULL text has one
     piece of one id. Only longer documents are cut, into full pieces and a rest.
+    A Python process remembers the ids of ``most_words`` words; fewer save memory
+    and cost time.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            encoder = word_encoder(tokenizer)
+            encoder = word_encoder(tokenizer, most_words)
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 rows: list[tuple] = []
@@ -113,7 +115,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, order: tuple[str, ...] = ("doc
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                     id_col: str = "doc_id", text_col: str = "text", most_words: int = 250_000) -> DataFrame:
     """Tokenise whole documents and pack their pieces, ids included."""
-    pieces = stored(token_pieces(docs, tokenizer, end_id, capacity, id_col, text_col), "pieces")
+    pieces = stored(token_pieces(docs, tokenizer, end_id, capacity, id_col, text_col, most_words), "pieces")
     return pack(pieces, capacity, (id_col, "piece"))

@@ -62,7 +62,10 @@ class WordEncoder(dict):
         return place
 
     def _learn(self) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in self.new], add_special_tokens=False)]
+        found: list[list[int]] = []
+        for at in range(0, len(self.new), 4096):  # what the tokenizer returns takes far more memory than the ids
+            words = [w.decode() for w in self.new[at:at + 4096]]
+            found.extend(e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))
         self.new = []
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
@@ -104,6 +107,6 @@ class WordEncoder(dict):
         return [np.concatenate([np.zeros(0, np.uint32), *own, *end]) for own in parts]
 
 
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, most_words: int = 700_000) -> WordEncoder:
     """The encoder of this Python process."""
-    return word_memory(WordEncoder, path)
+    return word_memory(WordEncoder, path, most_words)
