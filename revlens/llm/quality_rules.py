@@ -35,16 +35,18 @@ class _Words(dict):
         self.new.append(word.decode())
         return place
 
-    def read(self, text: str | None) -> np.ndarray:
-        """The place of every word of a text; a text never outlasts the memory of its words."""
+    def places(self, text: str | None) -> np.ndarray:
+        """The place of every word of a text."""
         parts = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in map(bytes.split, text_chunks(text))]
-        if self.new:
-            symbols = [sum(map(w.count, SYMBOLS)) if not w.isalnum() else 0 for w in self.new]
-            self.facts = np.concatenate([self.facts, np.stack(
-                [self.model.word_scores(self.lang, self.new), list(map(len, self.new)), symbols], axis=1)])
-            self.new = []
         return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
+    def learn(self) -> None:
+        """Find the facts of all words that are new since the last call."""
+        symbols = [sum(map(w.count, SYMBOLS)) if not w.isalnum() else 0 for w in self.new]
+        found = [self.model.word_scores(self.lang, self.new), np.fromiter(map(len, self.new), np.int64, len(self.new)), symbols]
+        self.facts = np.concatenate([self.facts, np.stack(found, axis=1)])
+        self.new = []
+
 
 def repeated_words(words: np.ndarray, length: int = 3) -> int:
     """How many words lie in runs of ``length`` words that the text has twice or more."""
@@ -84,15 +86,19 @@ def measure(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory: dict[str, _Words] = {}
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                if sum(map(len, memory.values())) > _MOST_WORDS:
+                    memory.clear()
+                langs, texts = part.column(1).to_pylist(), part.column(2).to_pylist()
+                for lang in set(langs).difference(memory):
+                    memory[lang] = _Words(model, lang)
+                found = [memory[lang].places(text) for lang, text in zip(langs, texts)]
+                for lang in set(langs):
+                    memory[lang].learn()
                 rows, surprise = [], []
-                for lang, text in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
-                    if sum(map(len, memory.values())) > _MOST_WORDS:
-                        memory.clear()
-                    own = memory.get(lang) or memory.setdefault(lang, _Words(model, lang))
-                    words = own.read(text)
-                    score, chars, symbols = own.facts[words].sum(axis=0)
+                for lang, text, words in zip(langs, texts, found):
+                    score, chars, symbols = memory[lang].facts[words].sum(axis=0)
                     rows.append((len(words), int(chars), int(symbols), repeated_lines(text), repeated_words(words)))
                     surprise.append(-score / (chars + len(words)) if len(words) else None)
                 yield pa.RecordBatch.from_arrays(
