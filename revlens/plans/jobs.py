@@ -8,6 +8,7 @@ and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -24,6 +25,7 @@ from revlens.operators import (
     experiments,
     funnels,
     kpis,
+    lifetime,
     reports,
     retention,
     segments,
@@ -347,6 +349,13 @@ def retention_by_channel(spark: SparkSession, base: str) -> DataFrame:
     return retention.retention_by_channel(activity, touches=retention.first_touches(activity).checkpoint())
 
 
+def ltv_prediction(spark: SparkSession, base: str, cutoff: dt.datetime = dt.datetime(2026, 4, 1)) -> DataFrame:
+    """Revenue expected of every user in the 90 days from ``cutoff``."""
+    work_dir(spark)
+    activity = read_activity(spark, base)
+    return lifetime.predict_revenue(activity, cutoff, positions=lifetime.user_positions(activity, cutoff).checkpoint())
+
+
 def weekly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     """Cohort retention by Monday week of first activity."""
     return retention.weekly_cohort_retention(read_activity(spark, base))
