@@ -1,23 +1,23 @@
 """RFM features, standardisation and k-means segments.
 
-K-means runs over all datasets and all seeded starts at once, as plain
-DataFrame passes: each pass joins the users to a small table of centroids
-(datasets x starts x k rows, collected and rebuilt on the driver between
-passes) and aggregates per dataset, start and cluster. No dataset's users
-are ever gathered in one task, and the user table is checkpointed once so a
-lost executor re-reads it rather than recomputing it from the raw events.
-
-Starts are seeded with k-means++: each next centre is drawn with weight
-D(x)^2 by keeping the user with the largest ``log(u) / D(x)^2`` key, where
-``u`` is a seeded hash uniform — a per-group ``max_by`` aggregate that
-combines on the map side.
+K-means looks for its clusters twice. First the users of each dataset are summed
+up in at most ``GRID ** 3`` cells of a grid, and one task per dataset runs all
+seeded starts on the mean points of its cells, weighted by their users. Then the
+centres of the best start are settled over all users, in DataFrame passes that
+end when no user changes cluster; few are needed, as the centres start close to
+where they end. No task ever holds the users of a whole dataset, and centres
+stay in tables, so neither many users nor many datasets burden the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,120 +67,121 @@ def rfm_zscores(df: DataFrame, by: Iterable[str] = ("dataset_id",),
     return z.select(*by, "user_id", *[f"z_{c}" for c in FEATURES])
 
 
-def _uniform(*cols: Column) -> Column:
-    """A seeded pseudo-random number in (0, 1) from a hash of ``cols``."""
-    h = F.pmod(F.xxhash64(*cols), F.lit(2 ** 53))
-    return (h.cast("double") + F.lit(0.5)) / F.lit(float(2 ** 53))
-
-
-def _distances(dims: int, k: int) -> list[Column]:
-    """Squared distance from the point (p0..) to each centre (c{j}_0..);
-    NULL where centre j does not exist. Plain arithmetic, so it compiles."""
-    out = []
-    for j in range(k):
-        terms = [(F.col(f"p{i}") - F.col(f"c{j}_{i}")) * (F.col(f"p{i}") - F.col(f"c{j}_{i}")) for i in range(dims)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        out.append(total)
-    return out
-
-
-class _Centres:
-    """Centroids per (``by`` key, start), small enough to rebuild each pass."""
-
-    def __init__(self, spark, key_fields, dims: int, k: int):
-        self.spark, self.dims, self.k = spark, dims, k
-        fields = [*key_fields, T.StructField("start", T.IntegerType())]
-        fields += [T.StructField(f"c{j}_{i}", T.DoubleType()) for j in range(k) for i in range(dims)]
-        self.schema = T.StructType(fields)
-        self.rows: dict[tuple, list[list[float]]] = {}
-
-    def frame(self, keys=None) -> DataFrame:
-        data = []
-        for key, cs in self.rows.items():
-            if keys is not None and key not in keys:
-                continue
-            flat = []
-            for j in range(self.k):
-                flat += list(cs[j]) if j < len(cs) else [None] * self.dims
-            data.append((*key, *flat))
-        return F.broadcast(self.spark.createDataFrame(data, self.schema))
-
-
-# Squared shift that sums in another order may give to centres that stand still.
+GRID = 40  # cells along each of the three features
+
+
+def _cells(points: DataFrame, by: list[str], dims: int) -> DataFrame:
+    """Users (``n``) and mean point of every occupied grid cell.
+
+    Cells are even in asinh of a value: fine near the mean, where most users
+    are, and wide where single users lie far out.
+    """
+    scaled = [F.asinh(f"p{i}") for i in range(dims)]
+    ends = points.groupBy(*by).agg(*[F.min(scaled[i]).alias(f"lo{i}") for i in range(dims)],
+                                   *[F.max(scaled[i]).alias(f"hi{i}") for i in range(dims)])
+    cell = [F.least(F.floor(F.coalesce(F.try_divide((scaled[i] - F.col(f"lo{i}")) * F.lit(GRID), F.col(f"hi{i}") - F.col(f"lo{i}")),
+                                       F.lit(0.0))), F.lit(GRID - 1)).alias(f"g{i}") for i in range(dims)]
+    return points.join(ends, on=by).groupBy(*by, *cell).agg(
+        *[F.avg(f"p{i}").alias(f"p{i}") for i in range(dims)], F.count(F.lit(1)).alias("n"))
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre and its squared distance."""
+    far = np.stack([((points - c) ** 2).sum(axis=1) for c in centres], axis=1)
+    nearest = far.argmin(axis=1)
+    return nearest, far[np.arange(len(points)), nearest]
+
+
+def _seed(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding: each next centre is drawn by its squared distance to those before."""
+    centres = [points[rng.choice(len(points), p=weights / weights.sum())]]
+    while len(centres) < k:
+        pull = weights * _nearest(points, np.array(centres))[1]
+        if not pull.sum() > 0:
+            break
+        centres.append(points[rng.choice(len(points), p=pull / pull.sum())])
+    return np.array(centres)
+
+
+def best_centres(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> np.ndarray:
+    """Centres of the start with the lowest weighted within-cluster sum of squares."""
+    best, least = None, np.inf
+    for start in range(starts):
+        centres = _seed(points, weights, k, np.random.default_rng([seed, start]))
+        nearest, far = _nearest(points, centres)
+        while True:
+            sums = np.stack([np.bincount(nearest, weights * x, len(centres)) for x in points.T], axis=1)
+            users = np.bincount(nearest, weights, len(centres))[:, None]
+            centres = np.where(users > 0, sums / np.maximum(users, 1), centres)
+            before, (nearest, far) = (weights * far).sum(), _nearest(points, centres)
+            if not (weights * far).sum() < before * (1 - 1e-9):
+                break
+        if (weights * far).sum() < least:
+            best, least = centres, (weights * far).sum()
+    return best
+
+
+# Squared shift, relative to the centres, that sums in another order may give to centres that stand still.
 ROUNDING = 1e-18
 
 
-def kmeans(points: DataFrame, by: Iterable[str], k: int = 4, starts: int = 10, seed: int = 42,
-           tol: float = 1e-4) -> DataFrame:
+def kmeans(points: DataFrame, by: Iterable[str], k: int = 4, starts: int = 10, seed: int = 42) -> DataFrame:
     """Lloyd's k-means per ``by`` group on the ``point`` array column.
 
     Returns ``by``, ``user_id`` and ``segment`` (0..k'-1) where k' = min(k,
-    distinct points of the group); the start with the lowest within-cluster
-    sum of squares wins per group. Starts are compared once the squared shifts
-    of their centres add up to at most ``tol`` (features are standardised, so
-    this is relative to their unit variance); the winner goes on until no user
-    changes cluster. ``points`` must hold ``by``, ``user_id`` and ``point``.
+    distinct points of the group). The best of ``starts`` seeded starts on the
+    group's grid cells goes on over all users until none changes cluster.
+    ``points`` must hold ``by``, ``user_id`` and ``point``.
     """
     by = by_cols(by)
-    spark = points.sparkSession
     head = points.select("point").take(1)
     if not head:  # no points, so no clusters
         return points.select(*by, "user_id", F.lit(0).alias("segment"))
     dims = len(head[0]["point"])
-    flat = points.select(*by, "user_id", *[F.col("point")[i].alias(f"p{i}") for i in range(dims)])
-    pts = flat.checkpoint(eager=True)
-    key_fields = [f for f in pts.schema.fields if f.name in by]
-    start_ids = F.explode(F.array(*[F.lit(s) for s in range(starts)])).alias("start")
-    per_start = pts.select("*", start_ids)
-    point = F.array(*[F.col(f"p{i}") for i in range(dims)])
-
-    # k-means++ seeding, one aggregate per centre.
-    centres = _Centres(spark, key_fields, dims, k)
-    first = per_start.groupBy(*by, "start").agg(
-        F.max_by(point, _uniform(F.col("user_id"), F.lit(seed), F.col("start"), F.lit(0))).alias("c"))
-    for row in first.collect():
-        centres.rows[(*[row[b] for b in by], row["start"])] = [list(row["c"])]
-    for j in range(1, k):
-        d2 = F.least(*_distances(dims, k))
-        weighted = per_start.join(centres.frame(), on=[*by, "start"]).withColumn("_d2", d2).where(F.col("_d2") > 0)
-        draw = F.log(_uniform(F.col("user_id"), F.lit(seed), F.col("start"), F.lit(j))) / F.col("_d2")
-        nxt = weighted.groupBy(*by, "start").agg(F.max_by(point, draw).alias("c"))
-        for row in nxt.collect():
-            centres.rows[(*[row[b] for b in by], row["start"])].append(list(row["c"]))
-
-    def assign(frame: DataFrame, cf: DataFrame) -> DataFrame:
-        dists = _distances(dims, k)
-        best = F.least(*dists)
-        segment = F.lit(None).cast("int")
-        for j in reversed(range(k)):
-            segment = F.when(dists[j] == best, F.lit(j)).otherwise(segment)
-        return frame.join(cf, on=[*by, "start"]).withColumn("_best", best).withColumn("segment", segment)
-
-    def settle(active: set, most_shift: float) -> None:
-        while active:
-            active = step(active, most_shift)
-
-    def step(active: set, most_shift: float) -> set:
-        assigned = assign(per_start, centres.frame(active))
-        sums = assigned.groupBy(*by, "start", "segment").agg(
-            *[F.sum(f"p{i}").alias(f"s{i}") for i in range(dims)], F.count(F.lit(1)).alias("n"))
-        moved: dict[tuple, float] = {}
-        for row in sums.collect():
-            key = (*[row[b] for b in by], row["start"])
-            new = [row[f"s{i}"] / row["n"] for i in range(dims)]
-            old = centres.rows[key][row["segment"]]
-            moved[key] = moved.get(key, 0.0) + sum((a - b) ** 2 for a, b in zip(new, old))
-            centres.rows[key][row["segment"]] = new
-        return {key for key, shift in moved.items() if shift > most_shift}
-
-    settle(set(centres.rows), tol)
-    cost = assign(per_start, centres.frame()).groupBy(*by, "start").agg(F.sum("_best").alias("_wcss"))
-    best = cost.groupBy(*by).agg(F.min_by("start", F.struct("_wcss", "start")).alias("start")).collect()
-    winners = {(*[row[b] for b in by], row["start"]) for row in best}
-    settle(winners, ROUNDING)
-    return assign(per_start, centres.frame(winners)).select(*by, "user_id", "segment")
+    pts = points.select(*by, "user_id", *[F.col("point")[i].alias(f"p{i}") for i in range(dims)]).checkpoint(eager=True)
+    features = [f"p{i}" for i in range(dims)]
+
+    def start(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(features)  # the same draws in every run
+        centres = best_centres(cells[features].to_numpy(), cells["n"].to_numpy(float), k, starts, seed)
+        keys = {b: cells[b].iloc[0] for b in by}
+        return pd.DataFrame([{**keys, "centres": [list(c) for c in centres]}])
+
+    keys = T.StructType([f for f in pts.schema.fields if f.name in by])
+    schema = T.StructType([*keys.fields, T.StructField("centres", T.ArrayType(T.ArrayType(T.DoubleType())))])
+    centres = _cells(pts, by, dims).groupBy(*by).applyInPandas(start, schema).checkpoint(eager=True)
+
+    def assign(users: DataFrame, centres: DataFrame) -> DataFrame:
+        far = []
+        for j in range(k):
+            centre = F.get("centres", F.lit(j))  # NULL in groups with fewer centres
+            terms = [(F.col(f"p{i}") - centre[i]) * (F.col(f"p{i}") - centre[i]) for i in range(dims)]
+            far.append(reduce(add, terms))
+        away = F.least(*far)
+        nearest = (F.array_position(F.array(*far), away) - F.lit(1)).cast("int")
+        return users.join(centres, on=by).withColumns({"segment": nearest, "away": away})
+
+    # Points that share a cell can leave a group short of centres; its farthest user then becomes one.
+    missed = F.when((F.size("centres") < F.lit(k)) & (F.col("away") > F.lit(ROUNDING)),
+                    F.struct("away", F.array(*features).alias("point")))
+    moving = centres
+    settled = []
+    while not moving.isEmpty():
+        means = assign(pts, moving).groupBy(*by, "segment").agg(
+            F.array(*[F.avg(p) for p in features]).alias("mean"), F.max(missed).alias("missed"))
+        means = means.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("segment", "mean"))).alias("means"),
+                                       F.max("missed").alias("missed"))
+        moved = moving.withColumnRenamed("centres", "old").join(means, on=by).withColumn("new", F.transform(
+            "old", lambda c, j: F.coalesce(F.try_element_at("means", j), c)))
+        old, new = F.flatten("old"), F.flatten("new")
+        shift = F.aggregate(F.zip_with(old, new, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x)
+        size = F.aggregate(old, F.lit(1.0), lambda total, x: total + x * x)
+        added = F.when(F.col("missed").isNull(), F.col("new")).otherwise(F.concat("new", F.array("missed.point")))
+        moved = moved.select(*by, added.alias("centres"), (F.col("missed").isNotNull() | (
+            shift > F.lit(ROUNDING) * size)).alias("moves")).checkpoint(eager=True)
+        settled.append(moved.where(~F.col("moves")).drop("moves"))
+        moving = moved.where("moves").drop("moves")
+    return assign(pts, reduce(DataFrame.unionByName, settled)).select(*by, "user_id", "segment")
 
 
 def rfm_segments(df: DataFrame, by: Iterable[str] = ("dataset_id",), k: int = 4, starts: int = 10,

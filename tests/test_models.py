@@ -90,6 +90,16 @@ def _lloyd(pts, k, seed):
     return ((pts[:, None, :] - centres[None]) ** 2).sum(axis=2).min(axis=1).sum()
 
 
+def test_kmeans_tells_close_points_apart_beside_a_far_one(spark):
+    values = [0.0, 1e-4, 2e-4, 1e6]
+    rows = [("d", f"u{i}", [values[i % 4], 0.0, 0.0]) for i in range(40)] + [("one", "u", [1.0, 1.0, 1.0])]
+    df = spark.createDataFrame(rows, "dataset_id string, user_id string, point array<double>")
+    found = {(r.dataset_id, r.user_id): r.segment for r in segments.kmeans(df, ["dataset_id"]).collect()}
+    assert len(found) == 41 and found["one", "u"] == 0
+    assert {len({found["d", f"u{i}"] for i in range(j, 40, 4)}) for j in range(4)} == {1}
+    assert {found["d", f"u{j}"] for j in range(4)} == {0, 1, 2, 3}
+
+
 def test_three_users_do_not_fail(spark):
     rows = [("d", dt.datetime(2024, 1, d), f"u{d}", float(d * 10)) for d in (1, 2, 3)]
     df = spark.createDataFrame(rows, "dataset_id string, date timestamp_ntz, user_id string, revenue double")
