@@ -57,6 +57,30 @@ def test_latest_load_wins_whatever_the_order(spark, scratch):
     assert post(2, "a", 5, '[{"user_id": "new"}]') == {("b", 3, "other")}
 
 
+def test_reading_one_dataset_opens_only_its_files(spark, scratch):
+    """Made-up loads of datasets whose ids look like a number, nothing and a path."""
+    names = ["007", "", "a/b=c", "7"]
+    none = table(spark, "upload_files").limit(0)
+    for day in (1, 2):
+        posted = spark.createDataFrame([(10 * day + i, name, f'[{{"user_id": "u{day}", "revenue": {i}}}]') for i, name in enumerate(names)],
+                                       "payload_id bigint, dataset_id string, body string")
+        posted = posted.selectExpr("*", f"TIMESTAMP_NTZ '2026-01-0{day} 00:00:00' AS received_at")
+        rows = ingest.load_datasets(none, posted, scratch)
+        assert {(r.dataset_id, r.user_id, r.revenue) for r in rows.collect()} == {
+            (name, f"u{day}", float(i)) for i, name in enumerate(names)}
+    for i, name in enumerate(names):
+        found = ingest.loaded_rows(spark, scratch, [name])
+        assert [r.dataset_id for r in found.collect()] == [name, name]
+        opened = ingest._stored_rows(spark, scratch, [name]).select("_metadata.file_path").distinct().count()
+        assert opened == 2
+        assert [r.revenue for r in ingest.current_rows(spark, scratch, [name]).collect()] == [float(i)]
+
+    emptied = spark.createDataFrame([(99, "7", "[]")], "payload_id bigint, dataset_id string, body string").selectExpr(
+        "*", "TIMESTAMP_NTZ '2026-01-03 00:00:00' AS received_at")
+    assert ingest.load_datasets(none, emptied, scratch).where("dataset_id = '7'").count() == 0
+    assert {r.dataset_id for r in ingest.current_kpis(spark, scratch).collect()} == {"007", "", "a/b=c"}
+
+
 def test_outbox_keeps_each_evaluation_once(spark, scratch):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     first = jobs.alert_outbox(spark, base, scratch).count()
