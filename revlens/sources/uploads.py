@@ -90,12 +90,11 @@ def upload_lines(files: DataFrame) -> DataFrame:
     Every line after the header is a data line, except an empty last line
     (the trailing line end). ``line_no`` counts data lines from 1.
     """
-    heads = upload_headers(files)
-    lines = files.select("file_id", "uploaded_at", "owner_id", "filename",
-                         F.posexplode(F.split("content", "\n", -1)).alias("_idx", "line"),
-                         F.size(F.split("content", "\n", -1)).alias("_n"))
+    heads = upload_headers(files, None, "filename", "uploaded_at", "owner_id", "content")
+    texts = heads.withColumn("_lines", F.split("content", "\n", -1)).withColumn("_n", F.size("_lines")).drop("content")
+    lines = texts.select("*", F.posexplode("_lines").alias("_idx", "line"))
     data = lines.where((F.col("_idx") > 0) & ~((F.col("_idx") == F.col("_n") - 1) & (F.col("line") == "")))
-    return data.join(heads, on="file_id").select(
+    return data.select(
         "file_id", "dataset_id", "source_type", "filename", "uploaded_at", "owner_id",
         F.col("_idx").cast("int").alias("line_no"), "names", "source_fields",
         split_csv_line(F.col("line")).alias("fields"),
