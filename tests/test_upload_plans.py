@@ -18,3 +18,7 @@ def joins(df):
 
 def test_lines_take_their_header_without_a_join(files):
     assert joins(uploads.upload_lines(files)) == 0
+
+
+def test_loaded_rows_are_joined_with_rejects_only(files):
+    assert joins(uploads.ingest_upload_files(files)) == 2
