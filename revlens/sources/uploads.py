@@ -216,9 +216,8 @@ def upload_audit(files: DataFrame) -> DataFrame:
     lines = upload_lines(files)
     rejected = upload_rejects(files, coerce_dates(files, lines)).select("file_id")
     counts = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-    heads = upload_headers(files).select("file_id", F.size("source_fields").alias("cols"))
-    return (files.join(rejected, on="file_id", how="left_anti")
-            .join(counts, on="file_id", how="left").join(heads, on="file_id")
+    heads = upload_headers(files, None, "filename", "uploaded_at", "owner_id").withColumn("cols", F.size("source_fields"))
+    return (heads.join(rejected, on="file_id", how="left_anti").join(counts, on="file_id", how="left")
             .select(F.col("file_id").alias("load_id"), "source_type", "filename", "dataset_id",
                     F.col("uploaded_at").alias("upload_date"),
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),

@@ -22,3 +22,7 @@ def test_lines_take_their_header_without_a_join(files):
 
 def test_loaded_rows_are_joined_with_rejects_only(files):
     assert joins(uploads.ingest_upload_files(files)) == 2
+
+
+def test_audit_joins_rejects_and_counts_only(files):
+    assert joins(uploads.upload_audit(files)) == 3
