@@ -93,3 +93,15 @@ def test_bands_reject_junk_and_keep_usual_texts(spark):
     found = by_id(judge(documents(spark, [*rows, (1000, " ".join(junk))])))
     assert all(found[i].kept for i, _ in rows)
     assert not found[1000].kept and not found[1000].base_failed
+
+
+def test_bands_reject_texts_with_passages_of_junk(spark):
+    rng = np.random.default_rng(4)
+    syllables = ["ta", "ri", "mo", "len", "su", "ka", "der", "vin"]
+    word = lambda: "".join(rng.choice(syllables, rng.integers(1, 4)))
+    code = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6))  # made up: stands for keys and codes
+    rows = [(i, " ".join(word() for _ in range(300))) for i in range(300)]
+    mixed = [(1000 + i, " ".join(code() if n % 6 == 0 else word() for n in range(300))) for i in range(3)]
+    found = by_id(judge(documents(spark, [*rows, *mixed])))
+    assert all(found[i].kept for i, _ in rows)
+    assert not any(found[i].kept or found[i].base_failed for i, _ in mixed)
