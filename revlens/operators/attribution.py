@@ -38,16 +38,20 @@ def channel_attribution(df: DataFrame, by: Iterable[str] = ("dataset_id",)) -> D
         Window.unboundedPreceding, Window.currentRow))
     orders = rows.join(touches, on=day).withColumn("_touches", so_far).withColumn(
         "_share", F.when(F.col("_touches") > 0, F.col("_order") / F.col("_touches")).otherwise(F.lit(0.0)))
-    later = orders.groupBy(*day).agg(F.sum("_share").alias("_share")).select(
-        *day, F.coalesce(F.sum("_share").over(days.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0)).alias("_later"))
     same_day = F.sum("_share").over(Window.partitionBy(*day).orderBy("date").rangeBetween(
         Window.currentRow, Window.unboundedFollowing))
-    linear = (orders.withColumn("_same_day", same_day).where(touched).join(later, on=day)
-              .groupBy(*by, "channel").agg(F.sum(F.col("_same_day") + F.col("_later")).alias("_linear")))
-    first = (orders.where(F.col("_touches") > 0).groupBy(*by, F.col("_first").alias("channel"))
-             .agg(F.sum("_order").alias("_first_touch")))
+    # From here on a user's day has one row for each channel.
+    credits = orders.withColumn("_same_day", same_day).groupBy(*day, "channel", "_first").agg(
+        F.count("channel").alias("_n"), F.sum("_same_day").alias("_same_day"), F.sum("_share").alias("_share"),
+        F.sum(F.when(F.col("_touches") > 0, F.col("_order"))).alias("_order"))
+    later = F.sum("_share").over(Window.partitionBy(*user).orderBy(F.unix_date("_day")).rangeBetween(1, Window.unboundedFollowing))
+    linear = F.col("_same_day") + F.col("_n") * F.coalesce(later, F.lit(0.0))
+    shares = F.array(*[F.struct(F.col(name).alias("channel"), first.alias("_first_touch"), even.alias("_linear")) for name, first, even in (
+        ("channel", F.lit(None).cast("double"), linear), ("_first", F.col("_order"), F.lit(None).cast("double")))])
+    credited = (credits.select(*by, shares.alias("_shares")).select(*by, F.inline("_shares")).where(touched)
+                .groupBy(*by, "channel").agg(F.sum("_first_touch").alias("_first_touch"), F.sum("_linear").alias("_linear")))
     costs = channel_economics(df, by).select(*by, "channel", "marketing_cost")
-    out = costs.join(first, on=[*by, "channel"], how="left").join(linear, on=[*by, "channel"], how="left").select(
+    out = costs.join(credited, on=[*by, "channel"], how="left").select(
         *by, "channel", F.coalesce("_first_touch", F.lit(0.0)).alias("first_touch_revenue"),
         F.coalesce("_linear", F.lit(0.0)).alias("linear_revenue"), "marketing_cost")
     return out.withColumn("linear_roi", ratio(F.col("linear_revenue") - F.col("marketing_cost"), F.col("marketing_cost")))
