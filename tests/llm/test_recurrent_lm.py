@@ -65,6 +65,16 @@ def test_training_holds_every_word_and_end_in_its_place():
         assert (found - wanted).total() < parts and not wanted - found
 
 
+def test_a_long_text_is_read_alone_once_the_others_ended(monkeypatch):
+    _, w = small_model()
+    rng, read, advance = np.random.default_rng(5), [], lm._advance
+    monkeypatch.setattr(lm, "_advance", lambda w, symbols, *rest: read.append(symbols.size) or advance(w, symbols, *rest))
+    texts = [np.append(rng.integers(2, 9, n), lm.END) for n in (3000, *[10] * 99)]
+    together = lm._score_texts(w, texts, lanes=100)
+    assert sum(read) < 5 * sum(map(len, texts))
+    assert np.allclose(together, [lm._score_texts(w, [t])[0] for t in texts], rtol=1e-4)
+
+
 def test_vocabulary_covers_most_of_the_text(spark):
     words = [f"w{i}" for i in range(20_000)]
     texts = documents(spark, [(i, " ".join(words[i::10])) for i in range(10)])
