@@ -52,6 +52,19 @@ def test_whole_text_shortcut_agrees_with_viterbi(monkeypatch):
     assert skipped > 500
 
 
+def test_words_of_many_texts_are_learnt_together(monkeypatch):
+    rng, learnt = np.random.default_rng(1), []
+    model = language_id.LanguageModel(["a", "b"], rng.integers(0, 9, (2, 1 << language_id.TABLE_BITS)), {}, 15.0)
+    learn = model._learn
+    monkeypatch.setattr(model, "_learn", lambda words: learnt.append(len(words)) or learn(words))
+    texts = [None, "", *[f"word{i} again  Word{i // 2}" for i in range(200)]]
+    together = model.read(texts)
+    assert learnt == [301]
+    for alone in (model.read(texts, most_words=5, together=1), [model.read([t])[0] for t in texts]):
+        for (scores, letters), (own_scores, own_letters) in zip(together, alone, strict=True):
+            assert np.array_equal(scores, own_scores) and np.array_equal(letters, own_letters)
+
+
 def test_no_labels_to_learn_from(spark):
     model = train(labelled(spark).where("lang IS NULL"))
     assert identify(documents(spark, [(1, "a")]), model).first().lang_pred == "und"
