@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
+from revlens.llm import packing
 from revlens.llm.packing import pack, packed_documents, token_pieces
 from revlens.llm.token_files import FrequencyTable, decode_block, encode_block, read_token_set, write_token_set
 from revlens.llm.tokens import WordEncoder
@@ -80,6 +81,13 @@ def test_packed_sequences_have_no_gaps(spark, tokenizer):
     assert len(sequences) <= 1 + 1.02 * sum(r.length for r in rows) / 4096
 
 
+def test_packing_tasks_get_no_ids(spark, tokenizer, monkeypatch):
+    given = []
+    monkeypatch.setattr(packing, "pack", lambda pieces, *rest: given.extend(pieces.columns) or pack(pieces, *rest))
+    assert "ids" in packed_documents(documents(spark, [(1, "a")]), tokenizer).columns
+    assert "length" in given and "ids" not in given
+
+
 def test_pack_fills_sequences(spark):
     lengths = spark.range(20_000).selectExpr("id AS doc_id", "0 AS piece", "1 + pmod(xxhash64(id), 1500) AS length")
     packed = pack(lengths, capacity=4096, task_pieces=10_000)
