@@ -31,6 +31,20 @@ def test_words_encode_like_whole_texts(tokenizer):
             assert ids.tolist() == whole(tokenizer, text)
 
 
+def test_new_words_share_calls_of_the_tokenizer(tokenizer):
+    # Words made up for the test.
+    words = [f"{a}{b}{end}" for a in ("Wor", "\x1c", "é", "'s", "İ", "ß中") for b in range(60) for end in ("", ",", "<|endoftext|>", "\0")]
+    encoder, given = WordEncoder(tokenizer), []
+
+    class Counting:
+        def __getattr__(self, name, inner=encoder.tokenizer):
+            return lambda texts, **options: given.extend(texts) or getattr(inner, name)(texts, **options)
+
+    encoder.tokenizer = Counting()
+    assert encoder.encode_all([" ".join(words)], end_id=1)[0].tolist() == whole(tokenizer, " ".join(words))
+    assert len(given) < len(words) / 20
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 64, 5000, 200_001])
 def test_blocks_round_trip(n):
     rng = np.random.default_rng(n)
