@@ -37,6 +37,18 @@ def test_matches_brute_force(spark, monkeypatch):
     assert {i: (r.n_words, r.n_removed, r.kept_text) for i, r in found.items()} == expected(rows)
 
 
+def test_owners_follow_the_text_and_not_the_partitions(spark, monkeypatch):
+    used, matched = [], repeated_spans._matched
+    monkeypatch.setattr(repeated_spans, "_matched", lambda texts, keys, owners, *rest, **more: used.append(owners) or matched(texts, keys, owners, *rest, **more))
+    rows = [(i * 2 ** 40 - 2 ** 44, " ".join(str(k % 50) for k in range(i, i + 40))) for i in range(40)]
+    for size, owners in ((repeated_spans.OWNER_BYTES, 1), (400, 1 + sum(len(t) for _, t in rows) // 400)):
+        monkeypatch.setattr(repeated_spans, "OWNER_BYTES", size)
+        found = by_id(repeated_spans.remove_repeats(documents(spark, rows)))
+        assert {i: (r.n_words, r.n_removed, r.kept_text) for i, r in found.items()} == expected(rows)
+        assert set(used) == {owners}
+        used.clear()
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = " ".join(map(str, range(20)))
     found = repeated_spans.remove_repeats(documents(spark, [(5, text), (5, text), (6, text)])).collect()
