@@ -45,6 +45,17 @@ def test_new_words_share_calls_of_the_tokenizer(tokenizer):
     assert len(given) < len(words) / 20
 
 
+def test_a_full_memory_keeps_words_that_recur(tokenizer):
+    encoder, learnt = WordEncoder(tokenizer, most_words=100), []
+    encode = encoder._word_ids
+    encoder._word_ids = lambda words: learnt.extend(words) or encode(words)
+    for i in range(40):
+        text = f"a word that recurs {' '.join(f'once{i}x{k}' for k in range(30))}"
+        assert encoder.encode_all([text, text[:18]], end_id=1)[0].tolist() == whole(tokenizer, text)
+        assert len(encoder) <= 100
+    assert len(learnt) == len(set(learnt))
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 64, 5000, 200_001])
 def test_blocks_round_trip(n):
     rng = np.random.default_rng(n)
