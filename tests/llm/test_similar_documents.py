@@ -1,9 +1,11 @@
 import random
+from pathlib import Path
 
 import pytest
 
 from revlens.llm.components import components
 from revlens.llm.similar_documents import similar_documents
+from revlens.session import checkpoint_dir
 from tests.llm.documents import by_id, documents
 
 
@@ -48,3 +50,13 @@ def test_components_follow_long_chains(spark):
     links = spark.range(1, 40).selectExpr("id AS a", "id - 1 AS b").union(spark.sql("SELECT 90L, 80L"))
     found = {r.id: r.component for r in components(links).collect()}
     assert found == {**dict.fromkeys(range(40), 0), 80: 80, 90: 80}
+
+
+def test_leaves_only_tables_that_the_result_reads(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    text = " ".join(f"w{i}" for i in range(60))
+    found = similar_documents(documents(spark, [(1, text), (2, text + " more"), (3, "another text")]))
+    left = {p.name.rsplit("-", 1)[0] for p in set(folder.iterdir()) - before}
+    assert left == {"prefixes", "verified", "links", "components"}
+    assert {i: r.component_id for i, r in by_id(found).items()} == {1: 1, 2: 1, 3: 3}
