@@ -28,6 +28,19 @@ def test_exact_quantiles_match_numpy(spark):
             assert got[(g, i)] == pytest.approx(w, rel=1e-12, abs=1e-9)
 
 
+def test_exact_quantiles_leave_out_missing_values_and_groups_without_a_name(spark):
+    rows = [("a", 3.0), ("a", None), ("a", float("nan")), ("a", 1.0), ("a", 3.0), ("none", None), (None, 5.0), ("", -2.0)]
+    got = quantiles.exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", [0.25, 1.0])
+    assert sorted(map(tuple, got.collect())) == [
+        ("", 0, 0.25, -2.0, 1), ("", 1, 1.0, -2.0, 1), ("a", 0, 0.25, 2.0, 3), ("a", 1, 1.0, 3.0, 3)]
+
+
+def test_exact_quantiles_read_the_values_twice_however_many_are_wanted(spark):
+    values = spark.range(100).select((F.col("id") % 3).alias("g"), F.col("id").cast("double").alias("v"))
+    found = quantiles.exact_quantiles(values, ["g"], "v", [i / 20 for i in range(21)])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 2
+
+
 def test_order_key_is_monotone(spark):
     values = sorted({0.0, 1.0, 2.0, 4.0, 8.0, 0.5, 1e-300, 3.999999999, 4.000000001, 1e300, 123.45, float(2 ** 53)}
                     | {-x for x in (1.0, 2.0, 8.0, 1e-300, 123.45)})
