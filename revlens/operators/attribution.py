channel_attribution: pass on only the days that can earn credit

Symptom: channel_attribution shuffled five times as many bytes as it read.
Evidence: the time, event id and channel of each day's first touch went through three shuffles, and every day of every user went on to the credits, also for users who never order.
Fix: the first touch is found on the one day that holds it; days before a user's first touch and after the last order are dropped before the rows are joined; windows of one level share a sort.
Effect: at 1 GB of input CPU 1648 -> 1344 s, shuffle 5.34 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 1208 -> 973 MB; at 6 GB of input CPU 17962 -> 14014 s, shuffle 33.71 -> 23.83 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 6.67 GB, longest task 177 -> 141 s, peak JVM execution memory of a task 1074 -> 856 MB; with hot keys, at 1 GB of input CPU 1590 -> 1217 s, shuffle 5.59 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 1544 -> 1225 MB.

@@ -26,28 +26,32 @@ def channel_attribution(df: DataFrame, by: Iterable[str] = ("dataset_id",)) -> D
     touched = F.col("channel").isNotNull()
     money = clean_money("revenue")
     rows = df.where(F.col("user_id").isNotNull() & F.col("date").isNotNull() & (touched | (money > 0))).select(
-        *user, "channel", "date", "event_id", F.to_date("date").alias("_day"),
+        *user, "channel", "date", "event_id", F.unix_date(F.to_date("date")).alias("_day"),
         F.when(money > 0, money).otherwise(F.lit(0.0)).alias("_order"))
-    days = Window.partitionBy(*user).orderBy("_day")
+    # Each level has one window, so that its rows are sorted and held once.
+    days, times = Window.partitionBy(*user).orderBy("_day"), Window.partitionBy(*day).orderBy("date")
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    # No credit arises before a user's first touch or after the last order: those days go no further.
     touches = (
-        rows.groupBy(*day).agg(F.count("channel").alias("_n"),
-                               F.min(F.when(touched, F.struct("date", "event_id", "channel"))).alias("_first"))
-        .select(*day, F.coalesce(F.sum("_n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-                F.min("_first").over(Window.partitionBy(*user))["channel"].alias("_first")))
-    so_far = F.col("_before") + F.count("channel").over(Window.partitionBy(*day).orderBy("date").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow))
-    orders = rows.join(touches, on=day).withColumn("_touches", so_far).withColumn(
+        rows.groupBy(*day).agg(F.count("channel").alias("_n"), F.max(F.col("_order") > 0).alias("_ordered"))
+        .select(*day, "_n", F.coalesce(F.sum("_n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+                F.max(F.when(F.col("_ordered"), F.col("_day"))).over(days.rowsBetween(*whole)).alias("_last"))
+        .where((F.col("_before") + F.col("_n") > 0) & (F.col("_day") <= F.col("_last"))).select(*day, "_before"))
+    so_far = F.col("_before") + F.count("channel").over(times.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    # Set on the day of the user's first touch only.
+    first = F.min(F.when(touched & (F.col("_before") == 0), F.struct("date", "event_id", "channel"))).over(times.rowsBetween(*whole))
+    orders = rows.join(touches, on=day).select("*", so_far.alias("_touches"), first["channel"].alias("_first")).withColumn(
         "_share", F.when(F.col("_touches") > 0, F.col("_order") / F.col("_touches")).otherwise(F.lit(0.0)))
-    same_day = F.sum("_share").over(Window.partitionBy(*day).orderBy("date").rangeBetween(
-        Window.currentRow, Window.unboundedFollowing))
+    same_day = F.sum("_share").over(times.rangeBetween(Window.currentRow, Window.unboundedFollowing))
     # From here on a user's day has one row for each channel.
     credits = orders.withColumn("_same_day", same_day).groupBy(*day, "channel", "_first").agg(
         F.count("channel").alias("_n"), F.sum("_same_day").alias("_same_day"), F.sum("_share").alias("_share"),
         F.sum(F.when(F.col("_touches") > 0, F.col("_order"))).alias("_order"))
-    later = F.sum("_share").over(Window.partitionBy(*user).orderBy(F.unix_date("_day")).rangeBetween(1, Window.unboundedFollowing))
-    linear = F.col("_same_day") + F.col("_n") * F.coalesce(later, F.lit(0.0))
+    later = F.coalesce(F.sum("_share").over(days.rangeBetween(1, Window.unboundedFollowing)), F.lit(0.0))
+    credits = credits.select(*by, "channel", "_order", (F.col("_same_day") + F.col("_n") * later).alias("_linear"),
+                             F.max("_first").over(days.rowsBetween(*whole)).alias("_first"))
     shares = F.array(*[F.struct(F.col(name).alias("channel"), first.alias("_first_touch"), even.alias("_linear")) for name, first, even in (
-        ("channel", F.lit(None).cast("double"), linear), ("_first", F.col("_order"), F.lit(None).cast("double")))])
+        ("channel", F.lit(None).cast("double"), F.col("_linear")), ("_first", F.col("_order"), F.lit(None).cast("double")))])
     credited = (credits.select(*by, shares.alias("_shares")).select(*by, F.inline("_shares")).where(touched)
                 .groupBy(*by, "channel").agg(F.sum("_first_touch").alias("_first_touch"), F.sum("_linear").alias("_linear")))
     costs = channel_economics(df, by).select(*by, "channel", "marketing_cost")
