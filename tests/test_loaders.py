@@ -42,6 +42,19 @@ def test_payload_loader_replaces_only_its_datasets(spark, scratch):
     assert log.count() == payloads.payload_audit(bodies).count()
 
 
+def test_parsed_payloads_are_held_for_one_load_only(spark, scratch, monkeypatch):
+    seen, audit = [], payloads.payload_audit
+
+    def watched(bodies, parsed):
+        seen.append((parsed, parsed.storageLevel.useMemory))
+        return audit(bodies, parsed)
+
+    monkeypatch.setattr(payloads, "payload_audit", watched)
+    ingest.load_payloads(table(spark, "payloads"), scratch)
+    (parsed, during), = seen
+    assert during and not parsed.storageLevel.useMemory
+
+
 def test_latest_load_wins_whatever_the_order(spark, scratch):
     def post(payload_id, dataset, day, body):
         ingest.load_payloads(spark.createDataFrame(
